@@ -23,11 +23,13 @@ def write_partitioned(
 ) -> None:
     """Write ``df`` as Parquet under ``path``, one folder per partition value.
 
-    Rows are first clustered by the partition columns so each task writes
-    few files per partition instead of one per partition it happens to hold.
+    A rebalance hint clusters rows by the partition columns, so each task
+    writes few files per partition, while adaptive execution splits a
+    partition that holds a large share of the rows (a busy region) over
+    several tasks instead of leaving it to one.
     """
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode(mode)
         .partitionBy(*partition_by)
         .parquet(path)
