@@ -103,17 +103,24 @@ def min_shared(n: Column, threshold: float) -> Column:
 
 
 def candidate_partners(
-    counts: DataFrame, threshold: float, min_places: int, scope: Sequence[str] = ()
+    counts: DataFrame,
+    threshold: float,
+    min_places: int,
+    scope: Sequence[str] = (),
+    receivers: DataFrame | None = None,
 ) -> DataFrame:
     """``(person_id, other_id)`` pairs that may be similar; a superset of the similar pairs.
 
     Each eligible person probes only the n - k + 1 places that fewest
-    people visited (ties by place id), where k = ``min_shared``.
+    people visited (ties by place id), where k = ``min_shared``. With
+    ``receivers`` (a ``person_id`` column), only those people probe.
     """
     scope = list(scope)
     pairs = _pairs(counts, scope)
     popularity = pairs.groupBy(*scope, "place_id").agg(F.count(F.lit(1)).alias("_visitors"))
     totals = place_totals(counts, scope).where(F.col("n_places") >= min_places)
+    if receivers is not None:
+        totals = totals.join(receivers, scope + ["person_id"], "left_semi")
     prefix_len = F.col("n_places") - min_shared(F.col("n_places"), threshold) + 1
     rarest_first = Window.partitionBy(*scope, "person_id").orderBy("_visitors", "place_id")
     probes = (
@@ -137,11 +144,15 @@ def similar_people(
     threshold: float = THRESHOLD,
     min_places: int = MIN_PLACES,
     scope: Sequence[str] = (),
+    receivers: DataFrame | None = None,
 ) -> DataFrame:
-    """``(person_id, other_id, shared, n_places, score)`` for every similar ordered pair."""
+    """``(person_id, other_id, shared, n_places, score)`` for every similar ordered pair.
+
+    With ``receivers``, only pairs whose first person is one of them.
+    """
     scope = list(scope)
     pairs = _pairs(counts, scope)
-    candidates = candidate_partners(counts, threshold, min_places, scope)
+    candidates = candidate_partners(counts, threshold, min_places, scope, receivers)
     theirs = pairs.select(*scope, F.col("person_id").alias("other_id"), "place_id")
     shared = (
         candidates.join(pairs, scope + ["person_id"])
@@ -187,13 +198,15 @@ def suggest_unvisited(
     threshold: float = THRESHOLD,
     min_places: int = MIN_PLACES,
     scope: Sequence[str] = (),
+    receivers: DataFrame | None = None,
 ) -> DataFrame:
     """``(person_id, place_id, score)``: places of similar people a has not visited.
 
     A place offered through several similar people appears once per person.
+    With ``receivers``, only suggestions for those people are computed.
     """
     scope = list(scope)
-    similar = similar_people(counts, threshold, min_places, scope)
+    similar = similar_people(counts, threshold, min_places, scope, receivers)
     offered = _unseen_places_of_partners(
         similar.select(*scope, "person_id", "other_id", "score"), counts, scope
     )

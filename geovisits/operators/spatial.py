@@ -42,7 +42,7 @@ from geovisits.schemas import PING_COLUMNS, require_columns
 
 # Radii, in degrees, of the grid stages of the nearest search. After the
 # last one the remaining positions fall back to the whole region.
-NEAREST_SEARCH_RADII = (0.002, 0.016, 0.128)
+NEAREST_SEARCH_RADII = (0.002, 0.032)
 
 MONTH_RULES = ("active", "same_month")
 
