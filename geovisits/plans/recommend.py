@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geovisits.operators import groups as grp
+from geovisits.operators import lowrank
 from geovisits.operators import recommend as rec
 from geovisits.operators import spatial
 from geovisits.plans.common import (
@@ -166,6 +167,11 @@ def suggest_unvisited_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def als_place_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's ten best unvisited places by a low-rank model of visit counts."""
+    return lowrank.als_recommendations(visit_table(spark, data_dir), 10)
+
+
 TRAIN_LAST_MONTH = dt.date(2024, 4, 1)
 TEST_MONTHS = (dt.date(2024, 5, 1), dt.date(2024, 6, 1))
 
