@@ -25,15 +25,18 @@ ROWS_PER_TASK = 50_000
 MAX_BROADCAST_ROWS = 2_000_000
 
 
+def fits_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``small`` has at most ``max_rows`` rows; stops counting just past the bound."""
+    return small.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``small`` for broadcast only after counting that it has at most ``max_rows`` rows.
 
     The table is persisted first so the count and the join read it once.
     """
     small = small.persist()
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(small)
-    return small
+    return F.broadcast(small) if fits_broadcast(small, max_rows) else small
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -77,3 +80,35 @@ def salted_join(
         .drop("_salts")
     )
     return left.join(right, keys + ["_salt"], how).drop("_salt")
+
+
+# Buckets each region's positions are spread over when the places of a
+# region are too many to broadcast and are joined by region alone.
+REGION_BUCKETS = 64
+
+
+def region_join(
+    positions: DataFrame,
+    places: DataFrame,
+    condition,
+    how: str = "inner",
+    buckets: int = REGION_BUCKETS,
+    max_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join positions to places whose only equality key is the region.
+
+    A region key has few values, so a shuffle join on it alone would use
+    at most one task per region. The places are broadcast after counting
+    that they fit; otherwise each region's positions are spread over
+    ``buckets`` buckets by a hash of the row and the region's places are
+    copied into every bucket.
+    """
+    if fits_broadcast(places, max_rows):
+        return positions.join(F.broadcast(places), condition, how)
+    spread = positions.withColumn(
+        "_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in positions.columns]), F.lit(buckets))
+    )
+    copies = places.withColumn("_pbucket", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
+    return spread.join(copies, condition & (F.col("_bucket") == F.col("_pbucket")), how).drop(
+        "_bucket", "_pbucket"
+    )

@@ -38,6 +38,7 @@ from geovisits.functions.geo import (
     planar_distance,
     usable_coordinates,
 )
+from geovisits.operators.skew import region_join
 from geovisits.schemas import PING_COLUMNS, require_columns
 
 # Radii, in degrees, of the grid stages of the nearest search. After the
@@ -135,7 +136,8 @@ def candidate_places(
     _check_rule(month_rule)
     pos = usable_positions(pings)
     pts = place_points(places)
-    joined = pos.join(pts, _open_condition(month_rule), "inner")
+    cond = _open_condition(month_rule)
+    joined = region_join(pos, pts, cond[0] & cond[1], "inner")
     return joined.select(*PING_COLUMNS, "place_id", _distance().alias("distance"))
 
 
@@ -195,9 +197,8 @@ def ranked_nearest(
             )
         )
         pending = ranked.where(~done & (F.col("_rn") == 1)).select(*key, "_k")
-    joined = pending.join(pts, _open_condition(month_rule), "inner").withColumn(
-        "distance", _distance()
-    )
+    cond = _open_condition(month_rule)
+    joined = region_join(pending, pts, cond[0] & cond[1], "inner").withColumn("distance", _distance())
     ranked = _rank_in_group(joined, ["region_id"] + key)
     settled.append(ranked.where(F.col("_rank") <= n).select(*out_cols))
     result = settled[0]
