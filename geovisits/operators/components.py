@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geovisits.operators.skew import salted_join
 from geovisits.session import cut_lineage
 
 MAX_ROUNDS = 64
@@ -35,14 +34,16 @@ def connected_components(
     links = cut_lineage(links.where(F.col("a") != F.col("b")).distinct())
     labels = cut_lineage(links.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")))
     for _ in range(max_rounds):
-        # A hub node has many links and a large component gives one label to
-        # many nodes; both joins split such hot keys over several tasks.
-        from_neighbours = salted_join(links, labels.withColumnRenamed("node", "a"), ["a"]).select(
+        # A hub node has many links, and a large component gives one label to
+        # many nodes. Both joins have one row per key on their right side, so
+        # adaptive execution can split a hot key's rows on the left over
+        # several tasks from the shuffle statistics, without an extra pass.
+        from_neighbours = links.join(labels.withColumnRenamed("node", "a"), "a").select(
             F.col("b").alias("node"), "label"
         )
         lowest = from_neighbours.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = salted_join(
-            lowest, lowest.select(F.col("node").alias("label"), F.col("label").alias("jump")), ["label"]
+        jumped = lowest.join(
+            lowest.select(F.col("node").alias("label"), F.col("label").alias("jump")), "label"
         ).select("node", F.col("jump").alias("label"))
         jumped = cut_lineage(jumped)
         changed = (

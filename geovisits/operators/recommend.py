@@ -175,8 +175,9 @@ def _unseen_places_of_partners(
     """Places of each ``other_id`` that ``person_id`` has not visited, per (a, b) pair."""
     scope = list(scope)
     theirs = _pairs(counts, scope).select(*scope, F.col("person_id").alias("other_id"), "place_id")
-    # Someone similar to very many people is a hot key here.
-    offered = salted_join(pairs_ab, theirs, scope + ["other_id"])
+    # Someone similar to very many people is a hot key here; adaptive
+    # execution splits it, since the pairs side can be divided freely.
+    offered = pairs_ab.join(theirs, scope + ["other_id"])
     return offered.join(_pairs(counts, scope), scope + ["person_id", "place_id"], "left_anti")
 
 

@@ -129,3 +129,17 @@ def test_salted_join_equals_plain_join(spark):
     plain = Counter(tuple(r) for r in left.join(right, "k").collect())
     salted = Counter(tuple(r) for r in salted_join(left, right, ["k"], rows_per_task=7).select("k", "a", "b").collect())
     assert plain == salted
+
+
+def test_region_join_spread_equals_broadcast(spark):
+    from pyspark.sql import functions as F
+
+    from geovisits.operators.skew import region_join
+
+    left = spark.createDataFrame([(i % 3, i) for i in range(60)], "region_id long, a long")
+    right = spark.createDataFrame([(i % 3, -i) for i in range(9)], "p_region_id long, b long")
+    cond = F.col("region_id") == F.col("p_region_id")
+    plain = Counter(tuple(r) for r in left.join(right, cond).select("a", "b").collect())
+    broadcast = Counter(tuple(r) for r in region_join(left, right, cond).select("a", "b").collect())
+    spread = Counter(tuple(r) for r in region_join(left, right, cond, max_rows=0, buckets=4).select("a", "b").collect())
+    assert plain == broadcast == spread
