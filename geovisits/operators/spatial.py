@@ -323,8 +323,15 @@ def label_pings(
     Rows with unusable coordinates are kept, always without a place.
     """
     require_columns(pings, PING_COLUMNS, "positions")
-    pairs = grid_pairs(pings.select(*PING_COLUMNS), place_points(places), radius, month_rule, "left")
-    return pairs.select(*PING_COLUMNS, "place_id")
+    rows = pings.select(*PING_COLUMNS)
+    usable = usable_coordinates(F.col("lat"), F.col("lon"))
+    # Rows without usable coordinates cannot match; they bypass the join so
+    # their null or constant cell keys never pile up in one shuffle partition.
+    pairs = grid_pairs(rows.where(usable), place_points(places), radius, month_rule, "left")
+    unusable = rows.where(~F.coalesce(usable, F.lit(False))).withColumn(
+        "place_id", F.lit(None).cast("long")
+    )
+    return pairs.select(*PING_COLUMNS, "place_id").unionByName(unusable)
 
 
 def unmatched_pings(pings: DataFrame, places: DataFrame) -> DataFrame:
