@@ -283,6 +283,25 @@ def nearest_places(
     )
 
 
+def nearest_places_with_distance(
+    pings: DataFrame,
+    places: DataFrame,
+    month_rule: str = "active",
+    radii: Sequence[float] = NEAREST_SEARCH_RADII,
+) -> DataFrame:
+    """Each usable position row with its nearest open places, their names and distances.
+
+    Columns: the position's six columns, ``place_id``, ``name`` and
+    ``distance``; ties give several rows, repeated positions repeat.
+    """
+    winners = ranked_nearest(pings, places, 1, month_rule, radii)
+    names = places.select(
+        "place_id", F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"), "name"
+    )
+    joined = winners.join(names, ["place_id", "p_lat", "p_lon"], "inner")
+    return expand_copies(joined).select(*PING_COLUMNS, "place_id", "name", "distance")
+
+
 def nearest_distances(
     pings: DataFrame,
     places: DataFrame,
