@@ -17,7 +17,7 @@ def load_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe_places(read_table(spark, data_dir, "place_snapshots"))
 
 
-# Reference SQL. Each job with a SQL definition states it beside its code as
+# SQL definitions. Each job with a SQL definition states it beside its code as
 # a plain, brute-force query over the stored tables (registered as views
 # under their table names); tests run it in DuckDB and compare results with
 # the job's. These shared pieces are the common table expressions.

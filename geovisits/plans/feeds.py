@@ -80,7 +80,7 @@ def feed_suggest_unvisited_places(spark: SparkSession, data_dir: str, out_dir: s
     return rec.suggest_unvisited(counts)
 
 
-# Reference SQL for the feed rules.
+# SQL definitions of the feed rules.
 
 POSITION_LINES_CTE = """
 lines AS (SELECT * FROM position_feed QUALIFY row_number() OVER (

@@ -1,4 +1,4 @@
-"""Comparing a job's result with its reference SQL run in DuckDB."""
+"""Comparing a job's result with its SQL definition run in DuckDB."""
 
 from __future__ import annotations
 
