@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from geovisits.operators.dedupe import dedupe_places
+from geovisits.session import cut_lineage
 from geovisits.sources.tables import read_table
 
 
@@ -13,8 +14,13 @@ def load_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue reduced to one row per exact coordinate pair."""
-    return dedupe_places(read_table(spark, data_dir, "place_snapshots"))
+    """The catalogue reduced to one row per exact coordinate pair.
+
+    The reduction shuffles every snapshot row, and a job reads its result
+    several times (once per search stage, for the broadcast size check and
+    for place details), so it is checkpointed once instead of recomputed.
+    """
+    return cut_lineage(dedupe_places(read_table(spark, data_dir, "place_snapshots")))
 
 
 # SQL definitions. Each job with a SQL definition states it beside its code as
