@@ -366,3 +366,41 @@ def unmatched_pings(pings: DataFrame, places: DataFrame) -> DataFrame:
     joined = pos.join(latest, F.col("region_id") == F.col("p_region_id"), "left")
     open_exists = F.col("_latest").isNotNull() & (F.col("_latest") >= F.col("month_start"))
     return joined.where(~open_exists).select(*PING_COLUMNS)
+
+
+HEATMAP_CELL = 0.01
+
+
+def visit_heatmap(
+    pings: DataFrame,
+    places: DataFrame,
+    radius: float = 0.001,
+    cell: float = HEATMAP_CELL,
+) -> DataFrame:
+    """Positions, visits and visitors per region, month and square map cell.
+
+    ``lat_cell`` and ``lon_cell`` are ``floor(coordinate / cell)``. A cell
+    with many positions and few visits is a place the catalogue may lack.
+    Both counts are plain aggregates keyed by the cell, so each task sums
+    its own rows before the shuffle.
+    """
+    pos = usable_positions(pings)
+    keys = [
+        "region_id",
+        "month_start",
+        cell_index(F.col("lat"), cell).alias("lat_cell"),
+        cell_index(F.col("lon"), cell).alias("lon_cell"),
+    ]
+    key_names = ["region_id", "month_start", "lat_cell", "lon_cell"]
+    positions = pos.groupBy(*keys).agg(F.count(F.lit(1)).alias("positions"))
+    visits = (
+        grid_pairs(pos, place_points(places), radius)
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("visits"), F.countDistinct("person_id").alias("visitors"))
+    )
+    return positions.join(visits, key_names, "left").select(
+        *key_names,
+        "positions",
+        F.coalesce(F.col("visits"), F.lit(0)).alias("visits"),
+        F.coalesce(F.col("visitors"), F.lit(0)).alias("visitors"),
+    )

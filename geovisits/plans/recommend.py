@@ -80,6 +80,11 @@ def top_places_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def region_visit_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions, visits and visitors per region, month and 0.01-degree map cell."""
+    return spatial.visit_heatmap(load_positions(spark, data_dir), load_places(spark, data_dir), VISIT_RADIUS)
+
+
 def person_place_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """People who visited at least two different places."""
     counts = rec.visit_counts(visits(spark, data_dir))
@@ -229,6 +234,25 @@ ranked AS (
 SELECT region_id, month_start, CAST(rnk AS INTEGER) AS rank, place_id, visitors, visits
 FROM ranked WHERE rnk <= 10"""
 
+REGION_VISIT_HEATMAP_SQL = with_ctes(DEDUPED_PLACES_CTE, USABLE_POSITIONS_CTE) + """,
+cells AS (
+  SELECT region_id, month_start, CAST(floor(lat / 0.01) AS BIGINT) AS lat_cell,
+         CAST(floor(lon / 0.01) AS BIGINT) AS lon_cell, count(*) AS positions
+  FROM positions GROUP BY ALL
+),
+visit_cells AS (
+  SELECT p.region_id, p.month_start, CAST(floor(p.lat / 0.01) AS BIGINT) AS lat_cell,
+         CAST(floor(p.lon / 0.01) AS BIGINT) AS lon_cell, count(*) AS visits,
+         count(DISTINCT p.person_id) AS visitors
+  FROM positions p JOIN places_dedup q
+    ON p.region_id = q.region_id AND q.month_start >= p.month_start
+   AND sqrt((p.lat - q.lat) * (p.lat - q.lat) + (p.lon - q.lon) * (p.lon - q.lon)) <= 1e-3
+  GROUP BY ALL
+)
+SELECT c.region_id, c.month_start, c.lat_cell, c.lon_cell, c.positions,
+       coalesce(v.visits, 0) AS visits, coalesce(v.visitors, 0) AS visitors
+FROM cells c LEFT JOIN visit_cells v USING (region_id, month_start, lat_cell, lon_cell)"""
+
 PERSON_PLACE_COUNTS_SQL = with_ctes(*_BASE) + """
 SELECT t.person_id, t.n_places, v.visits
 FROM totals t JOIN (SELECT person_id, count(*) AS visits FROM visit_rows GROUP BY person_id) v
