@@ -42,8 +42,17 @@ VISIT_RADIUS = 0.001
 
 
 def _source(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
+    """The landing folder as a stream, read in a session of its own.
+
+    A stateful streaming query fixes its number of state partitions when it
+    first starts. The stream runs in a new session (same cluster, own SQL
+    settings) whose shuffle partitions follow the cluster's parallelism,
+    so the caller's settings neither change nor decide the state layout.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
     return (
-        spark.readStream.schema(schema)
+        session.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing_dir)
     )
