@@ -155,7 +155,7 @@ def _rank_in_group(joined: DataFrame, partition: Sequence[str]) -> DataFrame:
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         joined.withColumn("_m", F.count("place_id").over(whole))
-        .withColumn("_rank", (F.lit(1) + F.col("_k") * (F.rank().over(ordered) - 1)).cast("int"))
+        .withColumn("_rank", F.lit(1) + F.col("_k") * (F.rank().over(ordered) - 1))
         .withColumn("_rn", F.row_number().over(ordered))
     )
 
@@ -185,7 +185,8 @@ def ranked_nearest(
     key = list(key)
     pts = place_points(places)
     pending = _position_groups(pings, key)
-    out_cols = key + ["_k", "place_id", "p_lat", "p_lon", "distance", F.col("_rank").alias("rank")]
+    # _rank stays a long until rows above n are gone: k can be very large.
+    out_cols = key + ["_k", "place_id", "p_lat", "p_lon", "distance", F.col("_rank").cast("int").alias("rank")]
     settled = []
     for radius in radii:
         joined = grid_pairs(pending, pts, radius, month_rule, how="left")
@@ -207,10 +208,34 @@ def ranked_nearest(
     return result
 
 
-def expand_copies(df: DataFrame) -> DataFrame:
-    """Repeat each group row ``_k`` times, once per input row it stands for."""
-    return df.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_k").cast("int")))).drop(
-        "_copy", "_k"
+# Copies of one group row that a single task writes out; larger groups are
+# cut into pieces of this size and the pieces are spread over tasks first.
+COPY_CHUNK = 1_000_000
+
+
+def expand_copies(df: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
+    """Repeat each group row ``_k`` times, once per input row it stands for.
+
+    A group of identical positions can hold a large share of all rows. Such
+    a group is first cut into pieces of at most ``chunk`` copies, the pieces
+    are spread over tasks by their number, and only then expanded, so no
+    task writes more than ``chunk`` copies of one row.
+    """
+    columns = [c for c in df.columns if c != "_k"]
+    small = df.where(F.col("_k") <= chunk).withColumn("_n", F.col("_k"))
+    pieces = (
+        df.where(F.col("_k") > chunk)
+        .withColumn(
+            "_piece",
+            F.explode(F.sequence(F.lit(0).cast("long"), ((F.col("_k") - 1) / F.lit(chunk)).cast("long"))),
+        )
+        .withColumn("_n", F.least(F.lit(chunk).cast("long"), F.col("_k") - F.col("_piece") * F.lit(chunk)))
+        .repartition("_piece")
+        .drop("_piece")
+    )
+    both = small.unionByName(pieces)
+    return both.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int")))).select(
+        *columns
     )
 
 

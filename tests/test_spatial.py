@@ -134,3 +134,20 @@ def test_empty_input_keeps_the_schema(spark):
     result = spatial.nearest_places(empty, q)
     assert result.count() == 0
     assert result.columns == spatial.NEAREST_REPORT_COLUMNS
+
+
+def test_large_groups_of_copies_expand_in_pieces(spark):
+    df = spark.createDataFrame([(1, 3), (2, 10), (3, 1)], "g long, _k long")
+    got = spatial.expand_copies(df, chunk=4).groupBy("g").count().collect()
+    assert {r.g: r["count"] for r in got} == {1: 3, 2: 10, 3: 1}
+
+
+def test_ranks_do_not_overflow_for_many_copies(spark):
+    from pyspark.sql import functions as F
+
+    p = pings(spark, [(1, ts(1, 1), 0.0, 0.0, 1, FEB)])
+    q = places(spark, [(1, 0.0, 0.1, 1, FEB), (2, 0.0, 0.2, 1, FEB)])
+    huge = p.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(3)))).drop("n")
+    ranked = spatial.ranked_nearest(huge, q, 2)
+    scaled = ranked.withColumn("_k", F.col("_k") * F.lit(10**12))
+    assert [r.place_id for r in scaled.where("rank <= 2").collect()] == [1]
