@@ -100,13 +100,15 @@ def region_join(
     A region key has few values, so a shuffle join on it alone would use
     at most one task per region. The places are broadcast after counting
     that they fit; otherwise each region's positions are spread over
-    ``buckets`` buckets by a hash of the row and the region's places are
-    copied into every bucket.
+    ``buckets`` buckets and the region's places are copied into every
+    bucket.
     """
     if fits_broadcast(places, max_rows):
         return positions.join(F.broadcast(places), condition, how)
+    # Rows are numbered within each task, so identical rows still spread
+    # over the buckets; the numbering is stable for a re-read of the same input.
     spread = positions.withColumn(
-        "_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in positions.columns]), F.lit(buckets))
+        "_bucket", F.pmod(F.monotonically_increasing_id(), F.lit(buckets))
     )
     copies = places.withColumn("_pbucket", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
     return spread.join(copies, condition & (F.col("_bucket") == F.col("_pbucket")), how).drop(
