@@ -42,8 +42,15 @@ from geovisits.operators.skew import region_join
 from geovisits.schemas import PING_COLUMNS, require_columns
 
 # Radii, in degrees, of the grid stages of the nearest search. After the
-# last one the remaining positions fall back to the whole region.
+# last one the remaining positions fall back to the whole region. Finding
+# several places needs a wider first stage than finding the closest one.
 NEAREST_SEARCH_RADII = (0.002, 0.032)
+TOP_N_SEARCH_RADII = (0.008, 0.064)
+
+
+def default_radii(n: int) -> tuple[float, ...]:
+    """Grid stages for a search of the ``n`` nearest places."""
+    return NEAREST_SEARCH_RADII if n == 1 else TOP_N_SEARCH_RADII
 
 MONTH_RULES = ("active", "same_month")
 
@@ -244,7 +251,7 @@ def top_n_nearest(
     places: DataFrame,
     n: int = 5,
     month_rule: str = "active",
-    radii: Sequence[float] = NEAREST_SEARCH_RADII,
+    radii: Sequence[float] | None = None,
 ) -> DataFrame:
     """The ``n`` closest open places of each position row, with distance and rank.
 
@@ -252,7 +259,8 @@ def top_n_nearest(
     in all six columns) with strictly smaller distance; ties keep equal
     ranks, so several rows can share rank 1.
     """
-    ranked = ranked_nearest(pings, places, n, month_rule, radii)
+    stages = default_radii(n) if radii is None else radii
+    ranked = ranked_nearest(pings, places, n, month_rule, stages)
     return expand_copies(ranked).select(*PING_COLUMNS, "place_id", "distance", "rank")
 
 
