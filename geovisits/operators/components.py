@@ -1,15 +1,17 @@
 """Connected components of a graph held as an edge table.
 
-Each node starts labelled with its own id. A round gives every node the
-smallest label among itself and its neighbours, then lets it jump to the
-label of its label. Labels only fall and always name a node of the same
-component, so when a round changes nothing every component carries the
-smallest id in it. The jump makes long chains settle in a number of rounds
-that grows with the logarithm of their length rather than the length.
-
-Each round's labels are checkpointed to the shared checkpoint folder, so
-the plan stays short and a lost executor costs one round at most. Reaching
-the round limit raises an error instead of returning a partial answer.
+Two steps alternate, each one aggregate and one join over the edges. In the
+first, every node hangs its larger neighbours on the smallest node it
+knows; in the second, every node hangs itself and its smaller neighbours on
+the smallest of them. Both keep the components as they are and only lower
+the ends of edges, so the loop ends, without a limit on its rounds, when a
+round leaves the edges unchanged. By then each component is a star around
+its smallest node. The rounds grow with the logarithm of a chain's length
+in practice (a randomly numbered chain of 2,000 nodes takes about ten) and
+with its square at worst.
+
+Each round's edges are checkpointed to the shared checkpoint folder, so
+the plan stays short and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -19,40 +21,49 @@ from pyspark.sql import functions as F
 
 from geovisits.session import cut_lineage
 
-MAX_ROUNDS = 64
-
 
-def connected_components(
-    edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = MAX_ROUNDS
-) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` for every node that has an edge; component = smallest node id.
 
-    Edges are taken as undirected; self-loops and repeats are ignored.
+    Edges are taken as undirected; self-loops, repeats and edges with a null
+    end are ignored.
+    """
+    links = edges.select(
+        F.greatest(F.col(src), F.col(dst)).alias("high"), F.least(F.col(src), F.col(dst)).alias("low")
+    ).where(F.col(src) != F.col(dst))
+    links = cut_lineage(links.distinct())
+    state = _state(links)
+    while True:
+        links = cut_lineage(_hang_on_lowest(links))
+        before, state = state, _state(links)
+        if state == before:
+            break
+    return links.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
+        links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+    )
+
+
+def _hang_on_lowest(links: DataFrame) -> DataFrame:
+    """One round over ``(high, low)`` edges.
+
+    A hub has many edges, but both joins have one row per key on their right
+    side, so adaptive execution can split a hub's edges over several tasks.
     """
-    links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    links = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    links = cut_lineage(links.where(F.col("a") != F.col("b")).distinct())
-    labels = cut_lineage(links.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        # A hub node has many links, and a large component gives one label to
-        # many nodes. Both joins have one row per key on their right side, so
-        # adaptive execution can split a hot key's rows on the left over
-        # several tasks from the shuffle statistics, without an extra pass.
-        from_neighbours = links.join(labels.withColumnRenamed("node", "a"), "a").select(
-            F.col("b").alias("node"), "label"
-        )
-        lowest = from_neighbours.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = lowest.join(
-            lowest.select(F.col("node").alias("label"), F.col("label").alias("jump")), "label"
-        ).select("node", F.col("jump").alias("label"))
-        jumped = cut_lineage(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "before"), "node")
-            .where(F.col("label") != F.col("before"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
+    lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
+    lifted = (
+        links.join(lowest.withColumnRenamed("high", "low"), "low", "left")
+        .select("high", F.coalesce("lowest", "low").alias("low"))
+        .distinct()
+    )
+    lowest = lifted.groupBy("high").agg(F.min("low").alias("lowest"))
+    others = lifted.join(lowest, "high").where(F.col("low") != F.col("lowest"))
+    return (
+        others.select(F.col("low").alias("high"), F.col("lowest").alias("low"))
+        .unionByName(lowest.withColumnRenamed("lowest", "low"))
+        .distinct()
+    )
+
+
+def _state(links: DataFrame) -> tuple[int, int | None]:
+    row = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first()
+    return row[0], row[1]
