@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 from geovisits.llm.html_layouts import LABEL, labelled_pages
 
 TRAINING_PAGES = 120
-TRAINING_STEPS = 60
+TRAINING_STEPS = 100
 LEARNING_RATE = 0.5
-PENALTY = 1e-3
+PENALTY = 5e-5
 
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body button center dd details dialog div dl dt fieldset figcaption figure "
