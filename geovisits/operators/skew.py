@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geovisits.session import cut_lineage
+
 # Rows of one key a single task takes from the split side of a join.
 ROWS_PER_TASK = 50_000
 
@@ -33,9 +35,10 @@ def fits_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool
 def broadcast_if_small(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``small`` for broadcast only after counting that it has at most ``max_rows`` rows.
 
-    The table is persisted first so the count and the join read it once.
+    The table is stored in the checkpoint folder first, so the count and the
+    join read it once and no cache is left behind.
     """
-    small = small.persist()
+    small = cut_lineage(small)
     return F.broadcast(small) if fits_broadcast(small, max_rows) else small
 
 
