@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geovisits.llm.groups import comparison_groups, spanning_links
+from geovisits.llm.groups import comparison_groups, spanning_links, spread
 from geovisits.llm.vectors import to_matrix, vector_width
 from geovisits.operators.components import connected_components
 from geovisits.session import cut_lineage
@@ -110,7 +110,7 @@ def linked_nodes(nodes: DataFrame, threshold: float = THRESHOLD, recall: float =
             ]
             yield pa.RecordBatch.from_arrays(columns, ["node", "copies", "unit", "codes"])
 
-    coded = cut_lineage(nodes.mapInArrow(codes, "node long, copies long, unit binary, codes array<long>"))
+    coded = cut_lineage(spread(nodes, 2_000).mapInArrow(codes, "node long, copies long, unit binary, codes array<long>"))
     rows = coded.select("node", "copies", "unit", "codes", F.posexplode("codes").alias("table", "code"))
     groups = comparison_groups(rows, ["table", "code"], "node").select("table", "p", "q", "members")
 

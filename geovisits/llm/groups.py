@@ -18,6 +18,13 @@ from pyspark.sql import functions as F
 from geovisits.operators.skew import broadcast_if_small
 
 BLOCK_ROWS = 1024
+ROWS_PER_TASK = 20_000
+
+
+def spread(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Stored ``rows`` dealt out to enough tasks for a step that makes many rows of each."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // rows_per_task))
+    return rows.repartition(tasks)
 
 
 def comparison_groups(

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geovisits.llm.groups import comparison_groups, spanning_links
+from geovisits.llm.groups import comparison_groups, spanning_links, spread
 from geovisits.operators.components import connected_components
 from geovisits.session import cut_lineage
 
@@ -140,7 +140,7 @@ def close_fingerprints(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         return f"transform(concat(array({own}), {changed}), k -> named_struct('segment', {i}, 'key', k))"
 
     every = ", ".join(keys(i) for i in range(segments))
-    rows = nodes.select("node", "bits", F.expr(f"explode(concat({every}))").alias("at")).select(
+    rows = spread(nodes).select("node", "bits", F.expr(f"explode(concat({every}))").alias("at")).select(
         "at.segment", "at.key", "node", "bits"
     )
     groups = comparison_groups(rows, ["segment", "key"], "node").select("segment", "members")
