@@ -13,7 +13,9 @@ from pyspark.sql import SparkSession
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
-CHARS_AT_ONCE = 400_000
+CHARS_AT_ONCE = 1_000_000
+MAX_HELD_CHARS = 6_000_000
+SPACE = "\u0120"  # how byte-level vocabularies write a space
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -27,35 +29,74 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
-    from tokenizers import Tokenizer
+class WordEncoder:
+    """Encodes texts word by word, each distinct word once.
 
-    return Tokenizer.from_str(definition)
+    The tokenizer never joins text across the start of a run of white space,
+    so a text's ids are those of its words, each with the space before it. It
+    works on new words only, many in one call; the tokens that begin with a
+    space show where each word starts. A text in which a space touches other
+    white space is encoded as a whole.
+    """
 
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        self.starts_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.starts_word[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
+        self.words: dict[str, bytes] = {}
+        self.held = 0
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        if self.held > MAX_HELD_CHARS:
+            self.words, self.held = {}, 0
+        split = [text.split(" ") for text in texts]
+        self._learn(set().union(*(words[1:] for words in split)) - self.words.keys())
+        firsts = self.tokenizer.encode_batch_fast([words[0] for words in split], add_special_tokens=False)
+        found = []
+        for text, words, first in zip(texts, split, firsts, strict=True):
+            try:
+                if words[0][-1:].isspace():
+                    raise KeyError
+                rest = b"".join(map(self.words.__getitem__, words[1:]))
+                found.append(np.concatenate([np.array(first.ids, "<u4"), np.frombuffer(rest, "<u4")]))
+            except KeyError:
+                found.append(np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4"))
+        return found
+
+    def _learn(self, words: set[str]) -> None:
+        new = [word for word in words if word and not word[0].isspace() and not word[-1].isspace()]
+        if new:
+            text = " " + " ".join(new)
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+            starts = np.flatnonzero(self.starts_word[ids])
+            ends = np.append(starts[1:], len(ids))
+            data = ids.tobytes()
+            for word, start, end in zip(new, (4 * starts).tolist(), (4 * ends).tolist(), strict=True):
+                self.words[word] = data[start:end]
+            self.held += len(text)
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    return WordEncoder(definition)
 
-def encode_documents(texts: Iterable[str | None], definition: str, end_id: int = END_ID) -> Iterator[np.ndarray]:
-    """Each text's ids with ``end_id`` behind them; a null text is empty.
 
-    Texts are encoded whole, a few at a time, because the tokenizer's own
-    results take many times the memory of the ids.
-    """
-    tokenizer = _tokenizer(definition)
+def encode_documents(texts: Iterable[str | None], definition: str, end_id: int = END_ID) -> Iterator[np.ndarray]:
+    """Each text's ids with ``end_id`` behind them; a null text is empty."""
+    encoder = _encoder(definition)
     held: list[str] = []
     size = 0
     for text in texts:
         held.append(text or "")
         size += len(held[-1])
         if size >= CHARS_AT_ONCE:
-            yield from _encode(tokenizer, held, end_id)
+            yield from (np.append(ids, np.uint32(end_id)) for ids in encoder.encode(held))
             held, size = [], 0
-    yield from _encode(tokenizer, held, end_id)
-
-
-def _encode(tokenizer, texts: list[str], end_id: int) -> list[np.ndarray]:
-    found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    return [np.array([*one.ids, end_id], "<u4") for one in found]
+    yield from (np.append(ids, np.uint32(end_id)) for ids in encoder.encode(held))
 
 
 def ids_crc32(ids: np.ndarray) -> int:
