@@ -31,7 +31,8 @@ def _frequent_summary(size: int):
 
     Each batch's exact counts are added to the summary; when it holds more
     than ``size`` words, the (size+1)-th largest count is taken off every
-    counter and counters at or below zero are dropped. Summaries of
+    counter and the ``size`` largest are kept, also those now at zero, so
+    that equally frequent words don't empty the summary. Summaries of
     different tasks add up with the same error bound (they are mergeable).
     """
 
@@ -41,8 +42,8 @@ def _frequent_summary(size: int):
             counts = batch["word"].value_counts()
             summary = summary.add(counts, fill_value=0).astype("int64")
             if len(summary) > size:
-                cut = summary.nlargest(size + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
+                largest = summary.nlargest(size + 1)
+                summary = largest.iloc[:size] - largest.iloc[-1]
         yield pd.DataFrame({"word": summary.index.astype(object), "n": summary.values})
 
     return summarise

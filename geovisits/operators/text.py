@@ -29,7 +29,7 @@ def format_counts(counts: DataFrame) -> DataFrame:
 
 def parse_counts(lines: DataFrame) -> DataFrame:
     """``(word, n)`` back from ``(word,n)`` lines; the count follows the last comma."""
-    pattern = r"^\((.*),([0-9]+)\)$"
+    pattern = r"(?s)\A\((.*),([0-9]+)\)\z"  # a word may hold any character but a space
     return lines.select(
         F.regexp_extract("value", pattern, 1).alias("word"),
         F.regexp_extract("value", pattern, 2).cast("long").alias("n"),

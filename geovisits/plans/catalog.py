@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geovisits.operators import catalog, fuzzy
 from geovisits.operators.dedupe import dedupe_places as dedupe_by_coordinates
@@ -12,6 +13,7 @@ from geovisits.schemas import PLACE_COLUMNS
 from geovisits.session import new_output_dir
 from geovisits.sources import feeds
 from geovisits.sources.tables import read_table
+from geovisits.streaming.batches import BATCH_COLUMN, newest_batch, read_batches, write_batch
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,18 +48,20 @@ def dedupe_places_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_place_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The current catalogue: snapshots upserted with the valid delivered rows.
 
-    The catalogue table is first built from the snapshots, then the feed is
-    upserted into it and the result written as a new table. Rerunning the
-    upsert with the same rows gives the same table.
+    The catalogue table in ``out_dir`` is first built from the snapshots.
+    Every run upserts the delivered rows into its newest version and stores
+    the result as the next one, so readers never see a half-written table.
+    A rerun with the same rows leaves the catalogue as it is.
     """
-    base = out_dir or new_output_dir(spark, "current_place_catalog")
-    catalog.current_catalog(_snapshots(spark, data_dir)).write.mode("errorifexists").parquet(
-        f"{base}/from_snapshots"
-    )
-    before = spark.read.parquet(f"{base}/from_snapshots")
-    merged = catalog.merge_catalog(before, _feed_rows(spark, data_dir))
-    merged.write.mode("errorifexists").parquet(f"{base}/current")
-    return spark.read.parquet(f"{base}/current").select(*PLACE_COLUMNS)
+    versions = out_dir or new_output_dir(spark, "current_place_catalog")
+    start = catalog.current_catalog(_snapshots(spark, data_dir))
+    stored = read_batches(spark, versions, start.schema).agg(F.max(BATCH_COLUMN)).first()[0]
+    if stored is None:
+        stored = 0
+        write_batch(start, versions, stored)
+    before = newest_batch(spark, versions, start.schema)
+    write_batch(catalog.merge_catalog(before, _feed_rows(spark, data_dir)), versions, stored + 1)
+    return newest_batch(spark, versions, start.schema).select(*PLACE_COLUMNS)
 
 
 def catalog_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

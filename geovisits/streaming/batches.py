@@ -40,7 +40,9 @@ def read_batches(
     try:
         df = spark.read.schema(full).option("basePath", root).parquet(root)
         df.limit(0).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
     if before is not None:
         df = df.where(F.col(BATCH_COLUMN) < F.lit(before))
@@ -55,3 +57,10 @@ def latest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         .where(F.col(BATCH_COLUMN) == F.col("_newest"))
         .drop(BATCH_COLUMN, "_newest")
     )
+
+
+def newest_batch(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The rows of the newest stored batch, for tables that each batch writes whole."""
+    versions = read_batches(spark, root, schema, before)
+    newest = versions.agg(F.max(BATCH_COLUMN)).first()[0]
+    return versions.where(F.col(BATCH_COLUMN) == F.lit(newest)).drop(BATCH_COLUMN)

@@ -34,6 +34,7 @@ from geovisits.sources import feeds
 from geovisits.streaming.batches import (
     BATCH_COLUMN,
     latest_per_key,
+    newest_batch,
     read_batches,
     write_batch,
 )
@@ -222,12 +223,6 @@ def stream_word_count(
 # Catalogue upserts, one per landed file batch.
 
 
-def _newest_version(spark: SparkSession, root: str, schema: T.StructType, before: int) -> DataFrame:
-    versions = read_batches(spark, root, schema, before=before)
-    newest = versions.agg(F.max(BATCH_COLUMN).alias("v")).first()["v"]
-    return versions.where(F.col(BATCH_COLUMN) == F.lit(newest)).drop(BATCH_COLUMN)
-
-
 def stream_catalog_upsert(
     spark: SparkSession,
     landing_dir: str,
@@ -253,16 +248,19 @@ def stream_catalog_upsert(
     def each(batch: DataFrame, batch_id: int) -> None:
         valid, rejects = feeds.ingest_places(batch)
         write_batch(rejects, quarantine, batch_id)
-        previous = _newest_version(spark, versions, schema, batch_id)
+        previous = newest_batch(spark, versions, schema, batch_id)
         write_batch(catalog.merge_catalog(previous, valid), versions, batch_id)
 
     source = _source(spark, landing_dir, PLACE_FEED, files_per_batch)
     _run(_for_each_batch(source, each), state_dir)
-    return _newest_version(spark, versions, schema, 2**62).select(*PLACE_COLUMNS)
+    return newest_batch(spark, versions, schema, 2**62).select(*PLACE_COLUMNS)
 
 
 # Position files loaded once each.
 
+_DELIVERED = T.StructType([T.StructField("source_file", T.StringType())])
+_LINES = T.StructType([*_DELIVERED.fields, T.StructField("line_no", T.LongType())])
+
 
 def incremental_position_ingest(
     spark: SparkSession,
@@ -274,14 +272,28 @@ def incremental_position_ingest(
 ) -> DataFrame:
     """Load landed position files once each into the partitioned position table.
 
-    The streaming checkpoint remembers loaded files, so a rerun loads only
-    new ones. Valid rows go under ``month_start=/region_id=/batch_id=``
+    The streaming checkpoint remembers landed files by their path, so a rerun
+    loads only new ones. A delivery can land again under another path; a list
+    of the ``source_file`` names of earlier batches shows which ones did, and
+    of those only lines that aren't stored yet are taken. Valid rows go under ``month_start=/region_id=/batch_id=``
     folders and rejected lines under ``batch_id=`` folders, each written
     with dynamic partition overwrite, so a batch replayed after a stop
     replaces exactly what its first attempt wrote.
     """
 
+    delivered = f"{state_dir}/delivered"
+
     def each(batch: DataFrame, batch_id: int) -> None:
+        files = cut_lineage(batch.select("source_file").distinct())
+        before = read_batches(spark, delivered, _DELIVERED, before=batch_id).select("source_file")
+        again = cut_lineage(files.join(before.distinct(), "source_file"))
+        if again.limit(1).count():
+            stored, rejected = (
+                read_batches(spark, folder, _LINES, before=batch_id).select("source_file", "line_no")
+                for folder in (table_dir, quarantine_dir)
+            )
+            known = stored.unionByName(rejected).join(again, "source_file", "left_semi")
+            batch = batch.join(known, ["source_file", "line_no"], "left_anti").select(batch.columns)
         valid, rejects = feeds.ingest_positions(batch)
         (
             valid.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
@@ -291,6 +303,7 @@ def incremental_position_ingest(
             .parquet(table_dir)
         )
         write_batch(rejects, quarantine_dir, batch_id)
+        write_batch(files, delivered, batch_id)
 
     source = _source(spark, landing_dir, POSITION_FEED, files_per_batch)
     _run(_for_each_batch(source, each), state_dir)

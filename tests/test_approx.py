@@ -59,3 +59,10 @@ def test_distance_quantiles_within_rank_error(spark, data_root):
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             assert sum(x <= v for x in values) >= (q - 0.01) * n
             assert sum(x < v for x in values) <= (q + 0.01) * n
+
+
+def test_equally_frequent_words_still_fill_the_list(spark):
+    words = spark.range(6000).selectExpr("concat('w', id) as word")
+    got = approx.approx_top_words(words.union(words)).collect()
+    assert len({r.word for r in got}) == 100
+    assert all(0 <= r.n_est <= 2 for r in got)

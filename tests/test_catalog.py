@@ -3,6 +3,7 @@ import math
 from collections import Counter
 
 from geovisits.operators import catalog
+from geovisits.plans.catalog import current_place_catalog
 from geovisits.schemas import PLACE_SNAPSHOTS
 
 JAN, FEB, MAR = dt.date(2024, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 3, 1)
@@ -38,3 +39,9 @@ def test_merge_is_idempotent_and_order_free(spark):
     twice = catalog.merge_catalog(one_way, feed2)
     assert rows(one_way) == rows(other_way) == rows(twice)
     assert {r.place_id: r.name for r in one_way.collect()} == {1: "C", 2: "N"}
+
+
+def test_catalogue_table_takes_a_rerun(spark, data_root, out_dir):
+    folder = f"{out_dir}/catalog"
+    first = Counter(map(str, current_place_catalog(spark, f"{data_root}/odd", folder).collect()))
+    assert Counter(map(str, current_place_catalog(spark, f"{data_root}/odd", folder).collect())) == first

@@ -66,9 +66,11 @@ def test_position_ingest_loads_each_file_once(spark, out_dir):
     run()
     _land(feed.where("source_file = 'f2.csv'"), f"{out_dir}/in/002")
     run()
+    _land(feed, f"{out_dir}/in/003")  # both deliveries land again, in one later batch
     got = run()
-    valid, _ = feeds.ingest_positions(feed)
+    valid, rejects = feeds.ingest_positions(feed)
     assert _rows(got) == _rows(valid.select(*got.columns))
+    assert spark.read.parquet(f"{out_dir}/quarantine").count() == rejects.count()
 
 
 def test_incremental_suggestions_track_batch_results(spark, data_root, out_dir):

@@ -37,3 +37,10 @@ def test_counts_round_trip_through_text_files(spark, out_dir):
     assert got == {"x,": 1, "y": 1, "x": 1, "(z,1)": 1}
     with pytest.raises(Exception):
         count_words_in_files(spark, src, f"{out_dir}/out")
+
+
+def test_counts_with_line_breaks_inside_words_read_back(spark):
+    # Carriage returns and Unicode line ends don't separate words.
+    rows = [("one two\r", ), ("one\u2028three a\u0085b two\r", ), ("(x,1) ,", )]
+    counts = text.word_count(spark.createDataFrame(rows, "line string"))
+    assert sorted(text.parse_counts(text.format_counts(counts)).collect()) == sorted(counts.collect())
