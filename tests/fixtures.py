@@ -6,10 +6,10 @@ import datetime as dt
 
 from geovisits.schemas import PLACE_SNAPSHOTS, POSITION_HOURS
 
-FEB = dt.date(2019, 2, 1)
+JAN, FEB = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
 
 
-def ts(day: int, hour: int, year: int = 2019, month: int = 2) -> dt.datetime:
+def ts(day: int, hour: int, year: int = 2024, month: int = 2) -> dt.datetime:
     return dt.datetime(year, month, day, hour)
 
 
@@ -28,51 +28,37 @@ def places(spark, rows):
     return spark.createDataFrame(full, PLACE_SNAPSHOTS)
 
 
-# Catalogue of the nearest-place example: a theatre, a museum alone in its
-# region, a stale place, and one venue listed five times under misspellings.
-FIXTURE_A_PLACES = [
-    (1, 55.760176, 37.619699, 1, FEB, "Maly theatre"),
-    (2, 55.757666, 37.634706, 2, FEB, "Nikulin museum"),
-    (3, 55.737666, 37.634706, 1, dt.date(2017, 1, 1), "Lost house"),
-    (4, 55.770176, 37.619123, 1, FEB, "Bolshoi театр"),
-    (5, 55.770176, 37.619123, 1, FEB, "Bolshoy театр"),
-    (6, 55.770176, 37.619123, 1, FEB, "Bol'shoi театр"),
-    (7, 55.770176, 37.619123, 1, FEB, "Bol'shoy театр"),
-    (8, 55.770176, 37.619123, 1, FEB, "Bolsoy театр"),
+# Two regions laid out so that distances are sides of 3-4-5 triangles. Place 12
+# is place 11 under another name, and place 13 closed before the positions' month.
+TOWN_PLACES = [
+    (10, 0.0, 0.0, 5, FEB, "Harbour hall"),
+    (11, 0.04, 0.03, 5, FEB, "City library"),
+    (12, 0.04, 0.03, 5, FEB, "City libary"),
+    (13, 0.001, 0.031, 5, JAN, "Old mill"),
+    (20, 1.0, 1.0, 6, FEB, "Lake museum"),
 ]
-
-FIXTURE_A_PINGS = [
-    (1, ts(2, 1), 55.752161, 37.590964, 1, FEB),
-    (1, ts(2, 5), 55.769786, 37.601826, 1, FEB),
-    (1, ts(2, 10), 55.747496, 37.601826, 2, FEB),
-    (2, ts(1, 7), 55.757904, 37.597563, 1, FEB),
-]
-
-# Recommender example: seven places (one stale) and thirteen positions.
-FIXTURE_B_PLACES = [
-    (1, 55.760176, 37.619699, 1, FEB),
-    (2, 55.757666, 37.634706, 2, FEB),
-    (3, 55.737666, 37.634706, 1, FEB),
-    (4, 55.770176, 37.619123, 1, FEB),
-    (5, 55.765297, 37.616578, 1, FEB),
-    (6, 55.775623, 37.612359, 1, FEB),
-    (7, 55.458692, 37.967493, 1, dt.date(2017, 1, 1)),
+TOWN_PINGS = [
+    (1, ts(3, 8), 0.0, 0.03, 5, FEB),
+    (1, ts(3, 9), 0.04, 0.0, 5, FEB),
+    (1, ts(3, 10), 1.0, 1.05, 6, FEB),
+    (2, ts(4, 8), 0.08, 0.06, 5, FEB),
 ]
-
-FIXTURE_B_PINGS = [
-    (1, ts(2, 1), 55.760186, 37.619789, 1, FEB),
-    (1, ts(2, 5), 55.757766, 37.634806, 2, FEB),
-    (1, ts(2, 10), 55.737766, 37.634806, 1, FEB),
-    (2, ts(1, 7), 55.757566, 37.634606, 2, FEB),
-    (2, ts(1, 7), 55.737766, 37.634806, 1, FEB),
-    (2, ts(1, 7), 55.770276, 37.619133, 1, FEB),
-    (2, ts(1, 7), 55.789234, 37.236724, 1, FEB),
-    (3, ts(1, 7), 55.757698, 37.634567, 2, FEB),
-    (3, ts(1, 7), 55.737703, 37.634759, 1, FEB),
-    (4, ts(1, 7), 55.760154, 37.619736, 1, FEB),
-    (4, ts(1, 7), 55.765312, 37.616623, 1, FEB),
-    (4, ts(1, 7), 55.775573, 37.612323, 1, FEB),
-    (5, ts(1, 7), 55.760186, 37.619789, 1, FEB),
+TOWN_DISTANCES = {
+    (1, ts(3, 8)): {10: 0.03, 11: 0.04},
+    (1, ts(3, 9)): {10: 0.04, 11: 0.03},
+    (1, ts(3, 10)): {20: 0.05},
+    (2, ts(4, 8)): {10: 0.1, 11: 0.05},
+}
+
+# A street of six open places and a closed one, 0.01 degrees apart. People 101
+# and 102 share three of four places, 103 shares one, 104 was at a single
+# place and 105 only at the closed one.
+STREET_PLACES = [(21 + i, 0.01 * i, 0.0, 8, FEB) for i in range(6)] + [(27, 0.06, 0.0, 8, JAN)]
+STREET_VISITS = {101: [21, 22, 23, 24], 102: [21, 22, 23, 25], 103: [21, 26], 104: [25], 105: [27]}
+STREET_PINGS = [
+    (person, ts(5, hour), 0.01 * (place - 21), 0.0005, 8, FEB)
+    for person, visited in STREET_VISITS.items()
+    for hour, place in enumerate(visited)
 ]
 
 

@@ -6,7 +6,7 @@ from tests.fixtures import FEB, pings, places, ts
 
 def test_labels_and_orders(spark):
     p = [(2, ts(1, 1), 0.0, 0.0, 1, FEB), (1, ts(1, 1), 0.0, 0.0, 1, FEB)]
-    q = [(1, 0.0, 0.1, 1, FEB), (2, 0.0, 0.2, 1, dt.date(2019, 3, 1))]
+    q = [(1, 0.0, 0.1, 1, FEB), (2, 0.0, 0.2, 1, dt.date(2024, 3, 1))]
     report = spatial.nearest_places(pings(spark, p), places(spark, q))
     labelled = presentation.label_report(report)
     assert labelled.columns[0] == "Идентификатор персоны" and labelled.columns[-1] == "Дата"

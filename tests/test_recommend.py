@@ -7,33 +7,31 @@ from hypothesis import strategies as st
 
 from geovisits.operators import groups, recommend, spatial
 from geovisits.operators.dedupe import dedupe_places
-from tests.fixtures import FIXTURE_B_PINGS, FIXTURE_B_PLACES, pings, places, visit_counts
+from tests.fixtures import STREET_PINGS, STREET_PLACES, pings, places, visit_counts
 
 
-def _fixture_b_counts(spark):
-    pl = dedupe_places(places(spark, FIXTURE_B_PLACES))
-    visits = spatial.detect_visits(pings(spark, FIXTURE_B_PINGS), pl, 0.001)
+def _street_counts(spark):
+    pl = dedupe_places(places(spark, STREET_PLACES))
+    visits = spatial.detect_visits(pings(spark, STREET_PINGS), pl, 0.001)
     return visits, recommend.visit_counts(visits)
 
 
-def test_fixture_b_stages(spark):
-    visits, counts = _fixture_b_counts(spark)
-    assert visits.count() == 12
+def test_street_stages(spark):
+    visits, counts = _street_counts(spark)
+    assert visits.count() == 11
     totals = {r.person_id: r.n_places for r in recommend.person_place_counts(counts).collect()}
-    assert totals == {1: 3, 2: 3, 3: 2, 4: 3}
+    assert totals == {101: 4, 102: 4, 103: 2}
     shared = {(r.person_id, r.other_id): r.shared for r in recommend.shared_place_counts(counts).collect()}
-    assert len(shared) == 12
-    assert shared[(1, 2)] == shared[(2, 3)] == 2 and shared[(4, 5)] == 1
+    pairs = {(101, 102): 3, (101, 103): 1, (102, 103): 1, (102, 104): 1}
+    assert shared == pairs | {(b, a): n for (a, b), n in pairs.items()}
     similar = {(r.person_id, r.other_id): r.score for r in recommend.similar_people(counts).collect()}
-    assert similar == pytest.approx(
-        {(1, 2): 2 / 3, (1, 3): 2 / 3, (2, 1): 2 / 3, (2, 3): 2 / 3, (3, 1): 1.0, (3, 2): 1.0}
-    )
+    assert similar == {(101, 102): 0.75, (102, 101): 0.75}
 
 
-def test_fixture_b_recommendations(spark):
-    _, counts = _fixture_b_counts(spark)
+def test_street_recommendations(spark):
+    _, counts = _street_counts(spark)
     got = sorted((r.person_id, r.place_id, round(r.score, 12)) for r in recommend.suggest_unvisited(counts).collect())
-    assert got == [(1, 4, round(2 / 3, 12)), (2, 1, round(2 / 3, 12)), (3, 1, 1.0), (3, 4, 1.0)]
+    assert got == [(101, 25, 0.75), (102, 24, 0.75)]
     rows_mode = sorted(
         (r.person_id, r.place_id, round(r.score, 12)) for r in recommend.suggest_unvisited_rows(counts).collect()
     )

@@ -7,24 +7,18 @@ from geovisits.operators import spatial
 from geovisits.operators.dedupe import dedupe_places
 from tests.fixtures import (
     FEB,
-    FIXTURE_A_PINGS,
-    FIXTURE_A_PLACES,
+    TOWN_DISTANCES,
+    TOWN_PINGS,
+    TOWN_PLACES,
     pings,
     places,
     ts,
 )
 
-EXPECTED_DISTANCES = {
-    (1, ts(2, 1)): {1: 0.029831869703387054, 4: 0.03342857319719266},
-    (1, ts(2, 5)): {1: 0.020292762971065404, 4: 0.017301396157535096},
-    (1, ts(2, 10)): {2: 0.034416904276822445},
-    (2, ts(1, 7)): {1: 0.0222522915673829, 4: 0.024807974201855685},
-}
-
 
 def test_dedupe_keeps_one_row_per_coordinate(spark):
-    kept = dedupe_places(places(spark, FIXTURE_A_PLACES))
-    assert sorted(r.place_id for r in kept.collect()) == [1, 2, 3, 4]
+    kept = dedupe_places(places(spark, TOWN_PLACES))
+    assert sorted(r.place_id for r in kept.collect()) == [10, 11, 13, 20]
     again = dedupe_places(kept)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, kept.collect()))
 
@@ -35,32 +29,34 @@ def test_dedupe_keeps_latest_snapshot(spark):
 
 
 def test_candidates_have_the_expected_distances(spark):
-    pl = dedupe_places(places(spark, FIXTURE_A_PLACES))
-    got = spatial.candidate_places(pings(spark, FIXTURE_A_PINGS), pl).collect()
+    pl = dedupe_places(places(spark, TOWN_PLACES))
+    got = spatial.candidate_places(pings(spark, TOWN_PINGS), pl).collect()
     assert len(got) == 7
     for r in got:
-        assert r.distance == pytest.approx(EXPECTED_DISTANCES[(r.person_id, r.ts)][r.place_id], abs=1e-12)
+        assert r.distance == pytest.approx(TOWN_DISTANCES[(r.person_id, r.ts)][r.place_id], abs=1e-12)
 
 
 def test_nearest_place_per_position(spark):
-    pl = dedupe_places(places(spark, FIXTURE_A_PLACES))
-    got = spatial.nearest_places(pings(spark, FIXTURE_A_PINGS), pl).collect()
-    assert sorted((r.person_id, r.place_id) for r in got) == [(1, 1), (1, 2), (1, 4), (2, 1)]
+    pl = dedupe_places(places(spark, TOWN_PLACES))
+    got = spatial.nearest_places(pings(spark, TOWN_PINGS), pl).collect()
+    assert sorted((r.person_id, r.place_id) for r in got) == [(1, 10), (1, 11), (1, 20), (2, 11)]
     by_place = {r.place_id: r for r in got}
-    assert by_place[4].name == "Bolshoi театр"
-    assert by_place[2].region_id == 2
+    assert by_place[11].name == "City library"
+    assert by_place[20].region_id == 6
 
 
 @pytest.mark.parametrize("radii", [(), (0.0005,), (0.002, 0.016, 0.128)])
 def test_nearest_search_is_exact_for_any_radii(spark, radii):
-    pl = dedupe_places(places(spark, FIXTURE_A_PLACES))
-    got = spatial.top_n_nearest(pings(spark, FIXTURE_A_PINGS), pl, 5, radii=radii).collect()
+    pl = dedupe_places(places(spark, TOWN_PLACES))
+    got = spatial.top_n_nearest(pings(spark, TOWN_PINGS), pl, 5, radii=radii).collect()
     expected = sorted(
         (key[0], key[1], place, d)
-        for key, dists in EXPECTED_DISTANCES.items()
+        for key, dists in TOWN_DISTANCES.items()
         for place, d in dists.items()
     )
-    assert sorted((r.person_id, r.ts, r.place_id, r.distance) for r in got) == expected
+    got = sorted((r.person_id, r.ts, r.place_id, r.distance) for r in got)
+    assert [r[:3] for r in got] == [e[:3] for e in expected]
+    assert [r[3] for r in got] == pytest.approx([e[3] for e in expected], abs=1e-12)
 
 
 def test_identical_positions_share_ranks_with_gaps(spark):
@@ -91,9 +87,9 @@ def test_radius_is_inclusive_and_cells_do_not_lose_pairs(spark):
 def test_month_rules(spark):
     p = [(1, ts(10, 1), 0.0, 0.0, 1, FEB)]
     q = [
-        (1, 0.0, 0.0, 1, dt.date(2019, 1, 1)),
+        (1, 0.0, 0.0, 1, dt.date(2024, 1, 1)),
         (2, 0.0001, 0.0, 1, FEB),
-        (3, 0.0002, 0.0, 1, dt.date(2019, 3, 1)),
+        (3, 0.0002, 0.0, 1, dt.date(2024, 3, 1)),
     ]
     active = spatial.detect_visits(pings(spark, p), places(spark, q))
     assert sorted(r.place_id for r in active.collect()) == [2, 3]
@@ -123,7 +119,7 @@ def test_repeated_positions_give_repeated_visits(spark):
 
 def test_unmatched_positions(spark):
     p = [(1, ts(1, 1), 0.0, 0.0, 1, FEB), (2, ts(1, 1), 0.0, 0.0, 2, FEB)]
-    q = [(1, 5.0, 5.0, 1, dt.date(2019, 3, 1)), (2, 0.0, 0.0, 2, dt.date(2019, 1, 1))]
+    q = [(1, 5.0, 5.0, 1, dt.date(2024, 3, 1)), (2, 0.0, 0.0, 2, dt.date(2024, 1, 1))]
     got = spatial.unmatched_pings(pings(spark, p), places(spark, q)).collect()
     assert [r.person_id for r in got] == [2]
 
