@@ -71,7 +71,7 @@ class WordEncoder:
         new = [word for word in words if word and not word[0].isspace() and not word[-1].isspace()]
         if new:
             text = " " + " ".join(new)
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
             starts = np.flatnonzero(self.starts_word[ids])
             ends = np.append(starts[1:], len(ids))
             data = ids.tobytes()
