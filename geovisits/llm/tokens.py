@@ -54,14 +54,15 @@ class WordEncoder:
         if self.held > MAX_HELD_CHARS:
             self.words, self.held = {}, 0
         split = [text.split(" ") for text in texts]
-        self._learn(set().union(*(words[1:] for words in split)) - self.words.keys())
-        firsts = self.tokenizer.encode_batch_fast([words[0] for words in split], add_special_tokens=False)
+        openings = [words.pop(0) for words in split]
+        self._learn(set().union(*split) - self.words.keys())
+        firsts = self.tokenizer.encode_batch_fast(openings, add_special_tokens=False)
         found = []
-        for text, words, first in zip(texts, split, firsts, strict=True):
+        for text, opening, words, first in zip(texts, openings, split, firsts, strict=True):
             try:
-                if words[0][-1:].isspace():
+                if opening[-1:].isspace():
                     raise KeyError
-                rest = b"".join(map(self.words.__getitem__, words[1:]))
+                rest = b"".join(map(self.words.__getitem__, words))
                 found.append(np.concatenate([np.array(first.ids, "<u4"), np.frombuffer(rest, "<u4")]))
             except KeyError:
                 found.append(np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4"))
