@@ -55,7 +55,7 @@ class WordEncoder:
             self.words, self.held = {}, 0
         split = [text.split(" ") for text in texts]
         openings = [words.pop(0) for words in split]
-        self._learn(set().union(*split) - self.words.keys())
+        self._learn(set().union(*split).difference(self.words))
         firsts = self.tokenizer.encode_batch_fast(openings, add_special_tokens=False)
         found = []
         for text, opening, words, first in zip(texts, openings, split, firsts, strict=True):
