@@ -40,6 +40,7 @@ from geovisits.functions.geo import (
 )
 from geovisits.operators.skew import region_join
 from geovisits.schemas import PING_COLUMNS, require_columns
+from geovisits.session import cut_lineage
 
 # Radii, in degrees, of the grid stages of the nearest search. After the
 # last one the remaining positions fall back to the whole region. Finding
@@ -229,6 +230,8 @@ def expand_copies(df: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
     task writes more than ``chunk`` copies of one row.
     """
     columns = [c for c in df.columns if c != "_k"]
+    # Both branches below read the groups; store them so the search behind them runs once.
+    df = cut_lineage(df)
     small = df.where(F.col("_k") <= chunk).withColumn("_n", F.col("_k"))
     pieces = (
         df.where(F.col("_k") > chunk)

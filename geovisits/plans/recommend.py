@@ -19,6 +19,7 @@ from geovisits.operators import recommend as rec
 from geovisits.operators import spatial
 from geovisits.plans.common import (
     DEDUPED_PLACES_CTE,
+    DISTANCE_SQL,
     SIMILAR_CTE,
     SUGGESTIONS_CTE,
     USABLE_POSITIONS_CTE,
@@ -210,8 +211,42 @@ def suggestion_holdout_evaluation(
     )
 
 
+def suggestion_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible people and how many of them receive a suggestion, per region and month they visited in."""
+    pairs = spatial.grid_pairs(
+        spatial.usable_positions(load_positions(spark, data_dir)),
+        spatial.place_points(load_places(spark, data_dir)),
+        VISIT_RADIUS,
+    )
+    regional = cut_lineage(rec.visit_counts(pairs, scope=["region_id", "month_start"]))
+    counts = cut_lineage(regional.groupBy("person_id", "place_id").agg(F.sum("m").alias("m")))
+    eligible = rec.person_place_counts(counts).select("person_id")
+    covered = rec.suggest_unvisited(counts).select("person_id").distinct().withColumn("_covered", F.lit(1))
+    return (
+        regional.select("region_id", "month_start", "person_id")
+        .distinct()
+        .join(eligible, "person_id")
+        .join(covered, "person_id", "left")
+        .groupBy("region_id", "month_start")
+        .agg(F.count(F.lit(1)).alias("eligible"), F.count("_covered").alias("covered"))
+        .withColumn("share", F.col("covered") / F.col("eligible"))
+    )
+
+
 _BASE = (DEDUPED_PLACES_CTE, USABLE_POSITIONS_CTE, VISIT_ROWS_CTE, VISITED_CTE)
 
+SUGGESTION_COVERAGE_SQL = with_ctes(*_BASE, SIMILAR_CTE, SUGGESTIONS_CTE) + f""",
+present AS (
+  SELECT DISTINCT p.region_id, p.month_start, p.person_id
+  FROM positions p JOIN places_dedup q
+    ON p.region_id = q.region_id AND q.month_start >= p.month_start AND {DISTANCE_SQL} <= 1e-3
+)
+SELECT r.region_id, r.month_start, count(*) AS eligible, count(s.person_id) AS covered,
+       count(s.person_id) / count(*) AS share
+FROM present r JOIN totals t ON t.person_id = r.person_id AND t.n_places >= 2
+LEFT JOIN (SELECT DISTINCT person_id FROM suggestions) s ON s.person_id = r.person_id
+GROUP BY r.region_id, r.month_start"""
+
 VISIT_MULTIPLICITY_SQL = with_ctes(DEDUPED_PLACES_CTE, USABLE_POSITIONS_CTE, VISIT_ROWS_CTE) + """
 SELECT person_id, place_id, count(*) AS visits, min(ts) AS first_ts, max(ts) AS last_ts
 FROM visit_rows GROUP BY person_id, place_id"""

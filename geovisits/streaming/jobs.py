@@ -355,9 +355,10 @@ def incremental_suggestions(
         their_places = counts.join(changed, "person_id", "left_semi").select("place_id").distinct()
         sharing = counts.join(their_places, "place_id", "left_semi").select("person_id")
         receivers = cut_lineage(changed.unionByName(sharing).distinct())
-        write_batch(receivers, affected_root, batch_id)
         fresh = rec.suggest_unvisited(counts, receivers=receivers)
+        # Readers turn to a batch's suggestions once its people are listed, so the list comes last.
         write_batch(fresh, suggestions_root, batch_id)
+        write_batch(receivers, affected_root, batch_id)
 
     source = _source(spark, landing_dir, POSITION_HOURS, files_per_batch)
     _run(_for_each_batch(source, each), state_dir)
