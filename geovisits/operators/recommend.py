@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geovisits.operators.skew import salted_join
+from geovisits.session import cut_lineage
 
 THRESHOLD = 0.6
 MIN_PLACES = 2
@@ -131,7 +132,7 @@ def candidate_partners(
         .select(*scope, "person_id", "place_id")
     )
     others = pairs.select(*scope, F.col("person_id").alias("other_id"), "place_id")
-    found = salted_join(others, probes, scope + ["place_id"])
+    found = salted_join(others, cut_lineage(probes), scope + ["place_id"])
     return (
         found.where(F.col("person_id") != F.col("other_id"))
         .select(*scope, "person_id", "other_id")

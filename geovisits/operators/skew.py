@@ -2,9 +2,10 @@
 
 A popular place can hold a third of all visits. Joining visits to visits on
 the place then sends all of that place's pairs to one task. ``salted_join``
-splits each hot key of one side into buckets and copies the other side's
-rows of that key into every bucket, so the pairs of one key spread over
-many tasks. Cold keys keep a single bucket and cost nothing extra.
+cuts the rows of a hot key into blocks on both sides and lets every block of
+one side meet every block of the other in a task of its own, so no task
+makes more than ``rows_per_task`` squared pairs of a key. Cold keys keep a
+single block and cost nothing extra.
 
 Only the list of hot keys is broadcast. It holds at most
 ``rows / rows_per_task`` entries, and its size is counted before it is
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 
 from geovisits.session import cut_lineage
 
-# Rows of one key a single task takes from the split side of a join.
-ROWS_PER_TASK = 50_000
+# Rows of one key a single task takes from a split side of a join.
+ROWS_PER_TASK = 5_000
 
 # Largest row count of a small table that is broadcast to every task.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -53,41 +54,59 @@ def hot_keys(df: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_T
     )
 
 
-def salted_join(
+def deal_hot_keys(
     split: DataFrame,
     other: DataFrame,
     keys: Sequence[str],
-    how: str = "inner",
-    rows_per_task: int = ROWS_PER_TASK,
-) -> DataFrame:
-    """``split.join(other, keys, how)`` with hot keys of ``split`` spread over buckets.
-
-    Rows of ``split`` go to one bucket chosen by a hash of the whole row;
-    rows of ``other`` with a hot key are copied to all of its buckets. The
-    result equals the plain join. ``how`` may be ``inner`` or ``left``
-    (``split`` is the left side).
+    hot: DataFrame,
+    block: str,
+    other_keys: Sequence[str] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a column ``block`` to join on beside the keys.
+
+    Rows of ``split`` with a hot key get one of its blocks by a hash of the
+    whole row; rows of ``other`` are copied into all blocks of their key. Each
+    pair of rows therefore still meets exactly once. ``hot`` comes from
+    :func:`hot_keys`; ``other_keys`` names the keys in ``other`` if they differ.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"how must be 'inner' or 'left', got {how!r}")
-    keys = list(keys)
-    hot = broadcast_if_small(hot_keys(split, keys, rows_per_task))
-    buckets = F.coalesce(F.col("_salts"), F.lit(1))
-    left = (
-        split.join(hot, keys, "left")
-        .withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in split.columns]), buckets))
-        .drop("_salts")
+    blocks = F.coalesce(F.col("_salts"), F.lit(1))
+    dealt = split.join(hot, list(keys), "left").select(
+        *split.columns, F.pmod(F.xxhash64(*split.columns), blocks).alias(block)
     )
-    right = (
-        other.join(hot, keys, "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), (buckets - 1).cast("long"))))
-        .drop("_salts")
+    named = list(other_keys or keys)
+    there = hot.select(*(F.col(k).alias(n) for k, n in zip(keys, named, strict=True)), "_salts")
+    copied = other.join(there, named, "left").select(
+        *other.columns, F.explode(F.sequence(F.lit(0).cast("long"), (blocks - 1).cast("long"))).alias(block)
     )
-    return left.join(right, keys + ["_salt"], how).drop("_salt")
+    return dealt, copied
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """``left.join(right, keys)`` with the rows of hot keys cut into blocks on both sides.
+
+    Both sides are read twice, once to count their keys, so costly inputs
+    should be stored first.
+    """
+    left, right = salted_sides(left, right, keys, rows_per_task)
+    return left.join(right, [*keys, "_left_block", "_right_block"]).drop("_left_block", "_right_block")
 
 
-# Buckets each region's positions are spread over when the places of a
-# region are too many to broadcast and are joined by region alone.
-REGION_BUCKETS = 64
+def salted_sides(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> tuple[DataFrame, DataFrame]:
+    """The two inputs that ``salted_join`` joins, on the keys, ``_left_block`` and ``_right_block``."""
+    hot_left = broadcast_if_small(hot_keys(left, keys, rows_per_task))
+    hot_right = broadcast_if_small(hot_keys(right, keys, rows_per_task))
+    left, right = deal_hot_keys(left, right, keys, hot_left, "_left_block")
+    right, left = deal_hot_keys(right, left, keys, hot_right, "_right_block")
+    return left, right
+
+
+# Positions of one region that a task compares with the region's places, when
+# the places are too many to broadcast and are joined by region alone.
+POSITIONS_PER_TASK = 50_000
 
 
 def region_join(
@@ -95,25 +114,32 @@ def region_join(
     places: DataFrame,
     condition,
     how: str = "inner",
-    buckets: int = REGION_BUCKETS,
+    positions_per_task: int = POSITIONS_PER_TASK,
     max_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Join positions to places whose only equality key is the region.
 
     A region key has few values, so a shuffle join on it alone would use
     at most one task per region. The places are broadcast after counting
-    that they fit; otherwise each region's positions are spread over
-    ``buckets`` buckets and the region's places are copied into every
-    bucket.
+    that they fit; otherwise each region's positions are spread over as many
+    buckets as their number asks for and the region's places are copied into
+    every bucket.
     """
     if fits_broadcast(places, max_rows):
         return positions.join(F.broadcast(places), condition, how)
+    hot = broadcast_if_small(hot_keys(positions, ["region_id"], positions_per_task))
+    buckets = F.coalesce(F.col("_salts"), F.lit(1))
     # Rows are numbered within each task, so identical rows still spread
     # over the buckets; the numbering is stable for a re-read of the same input.
-    spread = positions.withColumn(
-        "_bucket", F.pmod(F.monotonically_increasing_id(), F.lit(buckets))
+    spread = (
+        positions.withColumn("_row", F.monotonically_increasing_id())
+        .join(hot, "region_id", "left")
+        .select(*positions.columns, F.pmod("_row", buckets).alias("_bucket"))
+    )
+    there = hot.select(F.col("region_id").alias("p_region_id"), "_salts")
+    copies = places.join(there, "p_region_id", "left").select(
+        *places.columns, F.explode(F.sequence(F.lit(0).cast("long"), (buckets - 1).cast("long"))).alias("_pbucket")
     )
-    copies = places.withColumn("_pbucket", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
     return spread.join(copies, condition & (F.col("_bucket") == F.col("_pbucket")), how).drop(
         "_bucket", "_pbucket"
     )

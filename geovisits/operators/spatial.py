@@ -38,7 +38,7 @@ from geovisits.functions.geo import (
     planar_distance,
     usable_coordinates,
 )
-from geovisits.operators.skew import region_join
+from geovisits.operators.skew import broadcast_if_small, deal_hot_keys, hot_keys, region_join
 from geovisits.schemas import PING_COLUMNS, require_columns
 from geovisits.session import cut_lineage
 
@@ -103,11 +103,14 @@ def grid_pairs(
     radius: float,
     month_rule: str = "active",
     how: str = "inner",
+    positions_per_task: int | None = None,
 ) -> DataFrame:
     """Every (position row, open place) pair within ``radius``, with the distance.
 
     ``positions`` keeps all its columns; ``how="left"`` also keeps positions
-    that meet no place, with null place columns.
+    that meet no place, with null place columns. With ``positions_per_task``,
+    cells that hold more positions are counted first and cut into parts, which
+    the column ``_part`` numbers.
     """
     _check_rule(month_rule)
     size = cell_size(radius)
@@ -127,10 +130,16 @@ def grid_pairs(
         F.col("_cy") == F.col("_pcy"),
         dist <= F.lit(radius),
     ]
+    if positions_per_task:
+        cell = ["region_id", "_cx", "_cy"]
+        hot = broadcast_if_small(hot_keys(pos, cell, positions_per_task))
+        pos, cells = deal_hot_keys(pos, cells, cell, hot, "_part", ["p_region_id", "_pcx", "_pcy"])
+        cells = cells.withColumnRenamed("_part", "_ppart")
+        cond.append(F.col("_part") == F.col("_ppart"))
     if how == "left":
         cond.append(usable_coordinates(F.col("lat"), F.col("lon")))
     joined = pos.join(cells, cond, how)
-    return joined.withColumn("distance", dist).drop("_pcx", "_pcy")
+    return joined.withColumn("distance", dist).drop("_pcx", "_pcy", "_ppart")
 
 
 def candidate_places(
@@ -168,6 +177,10 @@ def _rank_in_group(joined: DataFrame, partition: Sequence[str]) -> DataFrame:
     )
 
 
+# Positions of one cell that a single task of the nearest search takes.
+CELL_POSITIONS_PER_TASK = 50_000
+
+
 def ranked_nearest(
     pings: DataFrame,
     places: DataFrame,
@@ -175,6 +188,7 @@ def ranked_nearest(
     month_rule: str = "active",
     radii: Sequence[float] = NEAREST_SEARCH_RADII,
     key: Sequence[str] = tuple(PING_COLUMNS),
+    positions_per_task: int = CELL_POSITIONS_PER_TASK,
 ) -> DataFrame:
     """The open places of rank <= ``n`` for every group of equal position rows.
 
@@ -192,13 +206,14 @@ def ranked_nearest(
     _check_rule(month_rule)
     key = list(key)
     pts = place_points(places)
-    pending = _position_groups(pings, key)
+    pending = cut_lineage(_position_groups(pings, key))
     # _rank stays a long until rows above n are gone: k can be very large.
     out_cols = key + ["_k", "place_id", "p_lat", "p_lon", "distance", F.col("_rank").cast("int").alias("rank")]
     settled = []
     for radius in radii:
-        joined = grid_pairs(pending, pts, radius, month_rule, how="left")
-        ranked = _rank_in_group(joined, ["_cx", "_cy"] + key)
+        joined = grid_pairs(pending, pts, radius, month_rule, "left", positions_per_task)
+        ranked = _rank_in_group(joined, ["_cx", "_cy", "_part"] + key)
+        ranked = cut_lineage(ranked.where((F.col("_rank") <= n) | (F.col("_rn") == 1)))
         done = F.col("_k") * F.col("_m") >= F.lit(n)
         settled.append(
             ranked.where(done & F.col("place_id").isNotNull() & (F.col("_rank") <= n)).select(

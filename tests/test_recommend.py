@@ -129,6 +129,18 @@ def test_salted_join_equals_plain_join(spark):
     assert plain == salted
 
 
+def test_no_task_pairs_more_than_its_share_of_a_hot_place(spark):
+    from geovisits.operators.skew import salted_sides
+
+    left = spark.range(2_000).selectExpr("if(id < 1500, 0, id) AS k", "id AS a")
+    sides = salted_sides(left, left.withColumnRenamed("a", "b"), ["k"], rows_per_task=100)
+    blocks = [side.groupBy("k", "_left_block", "_right_block").count() for side in sides]
+    pairs = blocks[0].join(blocks[1].withColumnRenamed("count", "others"), ["k", "_left_block", "_right_block"])
+    made = [r["count"] * r["others"] for r in pairs.collect()]
+    assert sum(made) == 1500**2 + 500
+    assert max(made) < 3 * 100**2
+
+
 def test_region_join_spread_equals_broadcast(spark):
     from pyspark.sql import functions as F
 
@@ -139,5 +151,5 @@ def test_region_join_spread_equals_broadcast(spark):
     cond = F.col("region_id") == F.col("p_region_id")
     plain = Counter(tuple(r) for r in left.join(right, cond).select("a", "b").collect())
     broadcast = Counter(tuple(r) for r in region_join(left, right, cond).select("a", "b").collect())
-    spread = Counter(tuple(r) for r in region_join(left, right, cond, max_rows=0, buckets=4).select("a", "b").collect())
+    spread = Counter(tuple(r) for r in region_join(left, right, cond, max_rows=0, positions_per_task=5).select("a", "b").collect())
     assert plain == broadcast == spread

@@ -147,3 +147,19 @@ def test_ranks_do_not_overflow_for_many_copies(spark):
     ranked = spatial.ranked_nearest(huge, q, 2)
     scaled = ranked.withColumn("_k", F.col("_k") * F.lit(10**12))
     assert [r.place_id for r in scaled.where("rank <= 2").collect()] == [1]
+
+
+def test_crowded_cell_is_searched_in_parts(spark):
+    positions = spark.range(400).selectExpr(
+        "id AS person_id", "timestamp_ntz'2024-01-05 10:00:00' AS ts", "10.0004D AS lat", "20.0D AS lon",
+        "1L AS region_id", "date'2024-01-01' AS month_start",
+    )
+    places = spark.createDataFrame(
+        [(1, 10.0, 20.0), (2, 10.001, 20.0), (3, 11.0, 21.0)], "place_id long, lat double, lon double"
+    ).selectExpr("*", "1L AS region_id", "date'2024-02-01' AS month_start")
+    pairs = spatial.grid_pairs(positions, spatial.place_points(places), 0.002, "active", "left", 50)
+    parts = [r["count"] for r in pairs.groupBy("_part").count().collect()]
+    assert len(parts) == 8 and sum(parts) == 800
+    found = spatial.ranked_nearest(positions, places, 3, positions_per_task=50)
+    assert sorted({(r.place_id, r["rank"]) for r in found.collect()}) == [(1, 1), (2, 2), (3, 3)]
+    assert found.count() == 1200
