@@ -24,9 +24,9 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Store one batch's rows under ``root``, replacing an earlier attempt of the same batch."""
-    df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(batch_folder(root, batch_id))
 
 
 def read_batches(

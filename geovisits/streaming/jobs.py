@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from geovisits.operators import catalog, spatial, text
 from geovisits.operators import recommend as rec
+from geovisits.operators.skew import broadcast_if_small
 from geovisits.operators.rollup import EXACT_COORDINATE, hour_of
 from geovisits.functions.geo import usable_coordinates
 from geovisits.schemas import (
@@ -112,6 +113,14 @@ _PERSON_VISITS = T.StructType(
         T.StructField("visits", T.LongType()),
     ]
 )
+_PLACE_VISITS = T.StructType(
+    [
+        T.StructField("place_id", T.LongType()),
+        T.StructField("month_start", T.DateType()),
+        T.StructField("visitors", T.LongType()),
+        T.StructField("visits", T.LongType()),
+    ]
+)
 
 
 def stream_place_visit_counts(
@@ -124,12 +133,13 @@ def stream_place_visit_counts(
     """Distinct visitors and visit rows per place and month, late positions included.
 
     A streaming aggregate keeps each (place, month, person) visit count in
-    Spark's state store; every batch writes the counts it changed, and the
-    newest count per key is the current one. A late position simply updates
-    the month it belongs to.
+    Spark's state store, and every batch writes the counts it changed. The
+    table ``place_visits`` under ``state_dir`` holds the totals by month; a
+    batch replaces the months it changed from the newest counts, late
+    positions' months too, so a replayed batch writes the same again.
     """
     fixed = cut_lineage(places)
-    updates = f"{state_dir}/person_visits"
+    updates, table = f"{state_dir}/person_visits", f"{state_dir}/place_visits"
     source = _source(spark, landing_dir, POSITION_HOURS, files_per_batch)
     per_person = (
         spatial.detect_visits(source, fixed, VISIT_RADIUS)
@@ -138,13 +148,19 @@ def stream_place_visit_counts(
     )
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, updates, batch_id)
+        write_batch(batch, updates, batch_id, ["month_start"])
+        stored = read_batches(spark, updates, _PERSON_VISITS).where(F.col(BATCH_COLUMN) <= batch_id)
+        changed = stored.where(F.col(BATCH_COLUMN) == batch_id).select("month_start").distinct()
+        months = stored.join(broadcast_if_small(changed), "month_start", "left_semi")
+        totals = (
+            latest_per_key(months, ["place_id", "month_start", "person_id"])
+            .groupBy("place_id", "month_start")
+            .agg(F.count(F.lit(1)).alias("visitors"), F.sum("visits").alias("visits"))
+        )
+        totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_start").parquet(table)
 
     _run(_for_each_batch(per_person, each), state_dir, "update")
-    current = latest_per_key(read_batches(spark, updates, _PERSON_VISITS), ["place_id", "month_start", "person_id"])
-    return current.groupBy("place_id", "month_start").agg(
-        F.count(F.lit(1)).alias("visitors"), F.sum("visits").cast("long").alias("visits")
-    )
+    return read_batches(spark, table, _PLACE_VISITS).drop(BATCH_COLUMN).select(_PLACE_VISITS.names)
 
 
 # Hourly mean positions from raw fixes.

@@ -1,4 +1,4 @@
-from geovisits.operators.lowrank import als_recommendations
+from geovisits.operators.lowrank import als_recommendations, list_lengths
 
 
 def test_als_offers_unvisited_places_of_the_own_community(spark):
@@ -23,3 +23,10 @@ def test_als_offers_unvisited_places_of_the_own_community(spark):
     for r in got:
         ranks.setdefault(r.person_id, []).append(r.rank)
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in ranks.values())
+
+
+def test_one_very_active_person_leaves_other_lists_short(spark):
+    ratings = spark.range(1_000).selectExpr("if(id < 900, 0, id) AS _person", "id AS _place")
+    lengths = {r["_person"]: r["length"] for r in list_lengths(ratings, 10).collect()}
+    assert lengths.pop(0) == 1024
+    assert set(lengths.values()) == {16}

@@ -5,6 +5,7 @@ from collections import Counter
 
 from geovisits.operators import catalog, recommend, spatial, text
 from geovisits.operators.dedupe import dedupe_places
+from geovisits.plans.recommend import place_popularity
 from geovisits.schemas import POSITION_FEED
 from geovisits.sources import feeds
 from geovisits.sources.tables import read_table
@@ -86,3 +87,20 @@ def test_incremental_suggestions_track_batch_results(spark, data_root, out_dir):
     final = jobs.incremental_suggestions(spark, f"{out_dir}/in/*", places, f"{out_dir}/state")
     everything = recommend.visit_counts(spatial.detect_visits(positions, places))
     assert _rows(final) == _rows(recommend.suggest_unvisited(everything))
+
+
+def test_place_visit_table_takes_late_positions_and_reruns(spark, data_root, out_dir):
+    d = f"{data_root}/sf0.001"
+    positions = read_table(spark, d, "position_hours")
+    places = dedupe_places(read_table(spark, d, "place_snapshots"))
+    late = positions.person_id % 5 == 0  # their rows of all months land last
+    def run():
+        return jobs.stream_place_visit_counts(spark, f"{out_dir}/in/*", places, f"{out_dir}/state")
+
+    _land(positions.where(~late), f"{out_dir}/in/001")
+    run()
+    _land(positions.where(late), f"{out_dir}/in/002")
+    final = _rows(run())
+    assert final == _rows(place_popularity(spark, d))
+    assert _rows(run()) == final
+    assert _rows(spark.read.parquet(f"{out_dir}/state/place_visits").select("place_id", "month_start", "visitors", "visits")) == final
