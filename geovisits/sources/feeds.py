@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from geovisits.functions.parsing import parse_coordinate, parse_hour, parse_integer, parse_month
 from geovisits.schemas import INGESTED_PLACES, INGESTED_POSITIONS, PLACE_FEED, POSITION_FEED
+from geovisits.session import cut_lineage
 
 # Rules checked for each feed, in the order that decides a bad line's reason.
 POSITION_RULES = ["person_id", "hour", "lat", "lon", "region_id", "month"]
@@ -40,8 +41,8 @@ def _first_failure(parsed: dict[str, Column], rules: list[str]) -> Column:
 
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
-    """One row per ``(source_file, line_no)``; copies of a line are identical."""
-    return feed.dropDuplicates(["source_file", "line_no"])
+    """One row per ``(source_file, line_no)``; copies of a line are identical in all columns."""
+    return feed.distinct()
 
 
 def classify_position_lines(feed: DataFrame) -> DataFrame:
@@ -134,14 +135,14 @@ def rejected_lines(classified: DataFrame, value_columns: list[str]) -> DataFrame
 
 
 def ingest_positions(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(valid rows, rejected lines)`` of a position feed."""
-    classified = classify_position_lines(feed)
+    """``(valid rows, rejected lines)`` of a position feed, which is parsed once and stored for both."""
+    classified = cut_lineage(classify_position_lines(feed))
     return valid_positions(classified), rejected_lines(classified, POSITION_VALUE_COLUMNS)
 
 
 def ingest_places(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(valid rows, rejected lines)`` of a catalogue feed."""
-    classified = classify_place_lines(feed)
+    """``(valid rows, rejected lines)`` of a catalogue feed, which is parsed once and stored for both."""
+    classified = cut_lineage(classify_place_lines(feed))
     return valid_places(classified), rejected_lines(classified, PLACE_VALUE_COLUMNS)
 
 
