@@ -40,7 +40,9 @@ BLOCK_TAGS = frozenset(
     "summary table tbody td tfoot th thead tr ul".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SILENT_TAGS = frozenset("head iframe noscript object script style svg template textarea title".split())
+SILENT_TAGS = frozenset("iframe noscript object script style svg template textarea title".split())
+# Without an end tag, these don't hide what follows them.
+PAIRED_TAGS = frozenset("noscript object svg".split())
 # An opening tag ends these open elements, as HTML lets their end tags be left out.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HOLDERS = frozenset("article aside blockquote body div footer form header li main nav section table td th ul ol".split())
@@ -68,6 +70,7 @@ FEATURES = [
 ]
 FEATURE = {name: i for i, name in enumerate(FEATURES)}
 TOKENS = re.compile(r"<!--.*?(?:-->|$)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S)
+PAIRS = re.compile(rf"<!--.*?(?:-->|$)|<(/?)({'|'.join(sorted(PAIRED_TAGS))})(?=[\s/>])[^>]*>", re.S | re.I)
 ATTRIBUTES = re.compile(r"\b(class|id|data-main)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
@@ -127,6 +130,7 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     pieces: list[str] = []
     linked = links = 0
     at = 0
+    paired: dict[int, int] | None = None
 
     def end_block() -> None:
         nonlocal linked
@@ -167,7 +171,12 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
                 close(depth)
             continue
         if tag in SILENT_TAGS:
-            if not attributes.endswith("/"):
+            if attributes.endswith("/"):
+                continue
+            if tag in PAIRED_TAGS:
+                paired = _paired_ends(page) if paired is None else paired
+                at = paired.get(match.start(), at)
+            else:
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
                 at = end.end() if end else len(page)
             continue
@@ -205,6 +214,22 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     return elements, blocks
 
 
+def _paired_ends(page: str) -> dict[int, int]:
+    """Where elements of ``PAIRED_TAGS`` end, by where they start; those without an end tag are left out."""
+    ends: dict[int, int] = {}
+    starts: dict[str, list[int]] = {tag: [] for tag in PAIRED_TAGS}
+    for match in PAIRS.finditer(page):
+        if match[2] is None:
+            continue
+        unended = starts[match[2].lower()]
+        if not match[1]:
+            if not match[0].endswith("/>"):
+                unended.append(match.start())
+        elif unended:
+            ends[unended.pop()] = match.end()
+    return ends
+
+
 def features(element: Element) -> list[int]:
     """The places in ``FEATURES`` of what holds for an element."""
     share = element.link_chars / element.chars if element.chars else 0

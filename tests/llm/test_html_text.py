@@ -63,6 +63,25 @@ def test_article_only(spark):
     assert html_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("written", "left_out"),
+    [
+        ("</head>", ""),
+        ("<nav>", "<noscript><nav>"),
+        ("<nav>", "<object data=x><nav>"),
+        ("<nav>", "<svg><nav>"),
+        ("</body>", "<noscript>Turn scripts on.</noscript></body>"),
+        ("<nav>", "<noscript><img src=x><nav><noscript>Turn scripts on.</noscript>"),
+        ("<nav>", "<object>Old <object>Older</object> browser.</object><nav>"),
+    ],
+)
+def test_left_out_end_tags_hide_nothing(written, left_out):
+    model = html_text.train()
+    page = PAGE.replace(written, left_out)
+    assert page != PAGE
+    assert html_text.extract(page, model) == html_text.extract(PAGE, model) != ""
+
+
 def test_stored_pages(spark, data_root):
     pages = spark.read.parquet(f"{data_root}/sf0.001/pages.parquet")
     html = {r.page_id: r.html for r in pages.collect()}
