@@ -17,9 +17,7 @@ from geovisits.session import new_output_dir
 
 def keep_identified(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language can't be told, such as those without a letter."""
-    filters = language.train_filters(documents)
-    found = language.identify_languages(documents, filters)
-    return _without(documents, found.where(F.col("lang_pred") == language.UNDETERMINED))
+    return language.with_language(documents, language.train_filters(documents))
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

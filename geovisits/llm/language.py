@@ -116,6 +116,29 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
     return texts.mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
+def with_language(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
+    """The rows of ``documents`` whose language can be told, with all columns.
+
+    If no language was learned, these are the rows whose text has a letter.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(filters)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text")
+            if shared.value.languages:
+                kept = [name != UNDETERMINED for name in _identify(texts, shared.value)[0]]
+            else:
+                kept = [_has_letter(text.as_py()) for text in texts]
+            yield batch.filter(pa.array(kept, pa.bool_()))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
+def _has_letter(text: str | None) -> bool:
+    return text is not None and any(map(str.isalpha, text))
+
+
 def _ngrams(text: str) -> np.ndarray:
     """Every n-gram of the lower-cased text as a number; letters and spaces only."""
     plain = text.lower().encode().translate(_PLAIN)
@@ -188,7 +211,7 @@ def _identify(texts: pa.Array, filters: LanguageFilters) -> tuple[list[str], np.
     held = 0
     for i, value in enumerate(texts):
         text = value.as_py()
-        if text is None or not filters.languages or not any(map(str.isalpha, text)):
+        if not filters.languages or not _has_letter(text):
             continue
         grams = _ngrams(text)
         if not len(grams):

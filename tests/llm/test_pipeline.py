@@ -1,5 +1,7 @@
 """The pipeline from documents to packed sequences, stage by stage."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -33,6 +35,12 @@ def test_stages(spark):
     assert {r.doc_id for r in mixed.collect()} <= {1, 5, 6, 7}
 
 
+def test_documents_without_language_labels(spark):
+    documents = _documents(spark).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_identified(spark, documents, "")
+    assert {r.doc_id for r in kept.collect()} == {1, 2, 5, 6, 7}
+
+
 def test_run(spark, data_root):
     packed = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
     documents = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
