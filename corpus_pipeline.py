@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from geovisits.llm import language, mixing, packing, pii, simhash
 from geovisits.operators.skew import broadcast_if_small
-from geovisits.session import new_output_dir
+from geovisits.session import cut_lineage, new_output_dir, number_rows
 
 
 def keep_identified(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
@@ -21,9 +21,19 @@ def keep_identified(spark: SparkSession, documents: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near copies."""
-    found = simhash.near_duplicates(documents, shingle_words=4, max_bits=4)
-    return _without(documents, found.where(F.col("doc_id") != F.col("component_id")))
+    """Keep one document, the one with the smallest id, of each group of near copies.
+
+    Documents without an id come last. Rows are told apart by a number of
+    their own, so ids may repeat.
+    """
+    rows = number_rows(documents, "_row")
+    found = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words=4, max_bits=4)
+    ids = rows.select("_row", "doc_id", F.xxhash64("text").alias("_text"))
+    members = cut_lineage(ids.join(found.select(F.col("doc_id").alias("_row"), "component_id"), "_row"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("_last"), "doc_id", "_text", "_row"))
+    kept = members.groupBy("component_id").agg(first.alias("_first")).select("_first._row")
+    copies = members.join(kept, "_row", "left_anti").select("_row")
+    return rows.join(broadcast_if_small(copies), "_row", "left_anti").select(documents.columns)
 
 
 def redact_personal_data(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
@@ -58,8 +68,3 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
         stage(spark, result, data_dir).write.parquet(folder)
         result = spark.read.parquet(folder)
     return result
-
-
-def _without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``documents`` less the rejected ids; rows without an id stay."""
-    return documents.join(broadcast_if_small(rejected.select("doc_id")), "doc_id", "left_anti").select(documents.columns)

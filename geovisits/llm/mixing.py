@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from geovisits.llm.running import total_before
 from geovisits.operators.skew import broadcast_if_small
-from geovisits.session import cut_lineage
+from geovisits.session import cut_lineage, number_rows
 
 WEIGHTS = (5.0, 2.0, 1.0)
 TILTS = (0.5, 0.0, -0.5)
@@ -53,15 +53,27 @@ def mix_plan(
     has no pass. Reruns give the same rows; rows that repeat a ``doc_id``
     are documents of their own.
     """
+    return _plan(documents, [], weights, tilts, max_passes)
+
+
+def _plan(
+    documents: DataFrame,
+    ties: Sequence[str],
+    weights: Sequence[float] = WEIGHTS,
+    tilts: Sequence[float] = TILTS,
+    max_passes: int = MAX_PASSES,
+) -> DataFrame:
+    """``mix_plan`` with the columns ``ties`` beside it; they order rows of the same id and size."""
     sizes = cut_lineage(
         documents.select(
             F.col("doc_id"),
             F.col("source"),
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+            *ties,
         )
     )
     targets = broadcast_if_small(source_targets(sizes, weights, tilts, max_passes))
-    streams = total_before(sizes, ["source"], ["doc_id", "size"], "size", "start")
+    streams = total_before(sizes, ["source"], ["doc_id", "size"], "size", "start", ties)
     planned = streams.join(
         targets, streams["source"].eqNullSafe(targets["of_source"])
     ).drop("of_source")
@@ -84,6 +96,7 @@ def mix_plan(
         "target",
         F.aggregate("passes", F.lit(0).cast("long"), lambda total, p: total + p["words"]).alias("taken"),
         "passes",
+        *ties,
     )
 
 
@@ -126,20 +139,20 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The documents of the mix in training order, with the columns of ``documents``.
 
     A document appears once for each pass that takes at least half of its
-    words, so none is cut. Documents that the mix doesn't take are left out,
-    as are rows without a ``doc_id``.
+    words, so none is cut. Documents that the mix doesn't take are left out.
+    Rows that repeat a ``doc_id`` or have none are documents of their own.
     """
-    plan = mix_plan(documents, **options)
-    due = plan.select("doc_id", F.explode("passes").alias("_pass"), "size").where(
+    rows = number_rows(documents.withColumn("_text", F.xxhash64("text")), "_row")
+    plan = _plan(rows, ["_text", "_row"], **options)
+    due = plan.select("_row", F.explode("passes").alias("_pass"), "size").where(
         2 * F.col("_pass.words") >= F.col("size")
     )
-    # Rows that repeat a doc_id each have a place; keep them from multiplying in the join.
-    due = due.groupBy("doc_id").agg(F.collect_set("_pass.position").alias("_due"))
+    due = due.groupBy("_row").agg(F.collect_list("_pass.position").alias("_due"))
     columns = [F.col(c) for c in documents.columns]
     return (
-        documents.join(broadcast_if_small(due, BROADCAST_PLACES), "doc_id")
-        .select(*columns, F.explode("_due").alias("_position"))
-        .sort("_position", "doc_id")
+        rows.join(broadcast_if_small(due, BROADCAST_PLACES), "_row")
+        .select(*columns, "_text", F.explode("_due").alias("_position"))
+        .sort("_position", "doc_id", "_text")
         .select(*columns)
     )
 

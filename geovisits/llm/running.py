@@ -16,19 +16,21 @@ from pyspark.sql import functions as F
 SLICE_BITS = 12
 
 
-def total_before(rows: DataFrame, groups: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+def total_before(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], value: str, name: str, ties: Sequence[str] = ()
+) -> DataFrame:
     """``rows`` with ``name``: the sum of ``value`` over the group's rows ahead of the row.
 
     Rows are ordered by a hash of the columns ``order``, which should tell
-    rows apart; rows equal in them follow one another in any order. Null is
-    a group like any other.
+    rows apart; rows equal in them follow one another by the columns
+    ``ties``, then in any order. Null is a group like any other.
     """
     groups = list(groups)
     hashed = rows.withColumn("_hash", F.xxhash64(*order)).withColumn(
         "_slice", F.shiftrightunsigned("_hash", 64 - SLICE_BITS)
     )
     keys = [*groups, "_slice"]
-    ahead = Window.partitionBy(*keys).orderBy("_hash", *order).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = Window.partitionBy(*keys).orderBy("_hash", *order, *ties).rowsBetween(Window.unboundedPreceding, -1)
     slices = hashed.groupBy(*keys).agg(F.sum(value).alias("_sum"))
     earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select(

@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -53,3 +54,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def number_rows(df: DataFrame, name: str) -> DataFrame:
+    """``df``, stored in the shared checkpoint folder, with a column ``name`` that is unique to each row.
+
+    The numbers depend on how the rows are dealt out to tasks, so they are
+    stored with them: every later read sees the same ones.
+    """
+    folder = new_output_dir(df.sparkSession, "numbered-rows")
+    numbered = df.withColumn(name, F.monotonically_increasing_id())
+    numbered.write.parquet(folder)
+    return df.sparkSession.read.schema(numbered.schema).parquet(folder)

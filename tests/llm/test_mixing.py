@@ -74,7 +74,18 @@ def test_mixed_documents_keep_columns_and_repeat(spark):
     assert rows == again
 
 
+def test_repeated_and_missing_ids_are_documents_of_their_own(spark):
+    ids = [1, 1, 1, None, None, 2]
+    rows = [(i, f"text number {n}", "a", "") for n, i in enumerate(ids)]
+    mixed = mixing.mixed_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(r.text for r in mixed) == [text for _, text, *_ in rows]
+    assert all((r.doc_id, r.text, r.source, r.target) in rows for r in mixed)
+    again = mixing.mixed_documents(spark.createDataFrame(rows[::-1], SCHEMA).repartition(3)).collect()
+    assert mixed == again
+
+
 def test_no_documents_and_no_words(spark):
     assert mixing.mix_plan(spark.createDataFrame([], SCHEMA)).collect() == []
+    assert mixing.mixed_documents(spark.createDataFrame([], SCHEMA)).collect() == []
     (row,) = mixing.mix_plan(spark.createDataFrame([(1, None, None, "")], SCHEMA)).collect()
     assert (row.size, row.target, row.taken, row.passes) == (0, 0.0, 0, [])

@@ -41,6 +41,19 @@ def test_documents_without_language_labels(spark):
     assert {r.doc_id for r in kept.collect()} == {1, 2, 5, 6, 7}
 
 
+def test_repeated_and_missing_ids(spark):
+    fox = "the quick brown fox jumps over the lazy dog and runs far away from here " * 4
+    sea = "a small house by the sea where nobody has lived for many long years now " * 4
+    tea = "hot water and green leaves make the tea that people drink every morning " * 4
+    rows = [(1, fox, "en"), (1, "12 34", "en"), (None, fox, "en"), (1, fox, "en"), (1, sea, "en"), (None, tea, "en"), (None, tea, "en"), (0, sea, "en")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_identified(spark, documents, "")
+    assert kept.count() == 7
+    kept = corpus_pipeline.drop_near_duplicates(spark, kept, "").collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(1, fox), (0, sea), (None, tea)}
+    assert len(kept) == 3
+
+
 def test_run(spark, data_root):
     packed = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
     documents = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
