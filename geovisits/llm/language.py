@@ -55,24 +55,29 @@ class LanguageFilters:
 def train_filters(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> LanguageFilters:
     """Filters from ``text`` and ``lang`` of labelled documents.
 
-    At most about ``sample_documents`` documents of a language are read,
-    chosen by a hash of their text. An n-gram enters a language's filter if
+    At most about ``sample_documents`` different texts of a language are read,
+    chosen by a hash, each once however many documents have it. An n-gram enters a language's filter if
     it is frequent enough there and not several times as frequent in another
     language. Rows whose text or language is null are ignored.
     """
     labelled = labelled.select("text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
+    counts = (
+        labelled.groupBy("lang")
+        .agg(F.count(F.lit(1)).alias("count"), F.count_distinct(F.xxhash64("text")).alias("texts"))
+        .orderBy(F.desc("count"), "lang")
+        .collect()
+    )
     languages = [r["lang"] for r in counts]
     masks = [np.zeros(1 << FILTER_BITS, np.uint64) for _ in range(0, len(languages), MASK_LANGUAGES)]
     if not languages:
         return LanguageFilters(languages, masks)
     spark = labelled.sparkSession
     shares = spark.createDataFrame(
-        [(i, r["lang"], min(1.0, sample_documents / r["count"])) for i, r in enumerate(counts)],
+        [(i, r["lang"], min(1.0, sample_documents / r["texts"])) for i, r in enumerate(counts)],
         "language int, lang string, share double",
     )
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000
-    sample = labelled.join(F.broadcast(shares), "lang").where(drawn).select("language", "text")
+    sample = labelled.join(F.broadcast(shares), "lang").where(drawn).select("language", "text").distinct()
     grams = (
         sample.mapInArrow(_count_ngrams, "language int, gram long, n long")
         .groupBy("language", "gram")

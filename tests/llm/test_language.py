@@ -38,6 +38,15 @@ def test_odd_texts(spark):
     assert found[None] == "bb"
 
 
+def test_copies_of_a_text_do_not_crowd_out_others(spark):
+    copies = spark.range(1500).select(F.lit("lorem dolor amet " * 70).alias("text"), F.lit("aa").alias("lang"))
+    others = spark.createDataFrame([("quick brown foxes " * 2, "aa"), ("und wieder einmal " * 2, "bb")], copies.schema)
+    filters = language.train_filters(copies.union(others))
+    texts = spark.createDataFrame([(1, "quick brown foxes")], "doc_id long, text string")
+    (row,) = language.identify_languages(texts, filters).collect()
+    assert row.lang_pred == "aa" and row.score > 0
+
+
 def test_more_languages_than_one_mask_holds(spark):
     words = {f"l{i}": chr(97 + i % 26) * 3 + chr(97 + i // 26) * 3 + "word" for i in range(70)}
     rows = [(f"{w} " * 5, lang) for lang, w in words.items()]
