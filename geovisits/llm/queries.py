@@ -17,12 +17,16 @@ from geovisits.llm import (
     language,
     mixing,
     packing,
+    part_codes,
     pii,
     simhash,
     token_files,
     top_scores,
     warc,
+    windows,
 )
+from geovisits.operators.skew import broadcast_if_small
+from geovisits.session import cut_lineage
 
 QUERY_STEP = 50
 
@@ -90,5 +94,20 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return pii.digest_columns(pii.find_personal_data(_table(spark, data_dir, "documents")))
 
 
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as one code for each of its 16 parts, with what that loses, also summed by label."""
+    embeddings = _table(spark, data_dir, "embeddings")
+    codes = cut_lineage(part_codes.compress_vectors(embeddings, ["label"]))
+    losses = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(broadcast_if_small(losses), F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", "codebooks_sha256"
+    )
+
+
+def training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document's pieces in training windows of 2,048 tokens without padding; one row per piece."""
+    return windows.pack_windows(_table(spark, data_dir, "documents"))
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

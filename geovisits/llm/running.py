@@ -1,4 +1,4 @@
-"""Running totals within groups of any size.
+"""Running totals and row numbers within groups of any size.
 
 A window over a group puts the group into one task. Here the rows of a
 group are ordered by a hash, the hash range is cut into slices, and a
@@ -13,6 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geovisits.operators.skew import broadcast_if_small
+from geovisits.session import cut_lineage, number_rows
+
 SLICE_BITS = 12
 
 
@@ -43,3 +46,32 @@ def total_before(
         .withColumn(name, F.col("_start") + F.col("_ahead"))
         .select(*rows.columns, name)
     )
+
+
+def number_in_order(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
+    """``rows`` with ``name``: the row's place, from 1, in its group by the columns ``order``, nulls first.
+
+    Tasks take consecutive ranges of the sorted rows, so a large group is
+    spread over several; each of them numbers its own rows, and the few groups
+    that continue in a later task go on from where the earlier ones ended.
+    Rows equal in all columns follow one another. Rows with a null group are
+    left out.
+    """
+    stored = number_rows(rows.where(F.col(group).isNotNull()), "_row")
+    keys = [F.col(c).asc_nulls_first() for c in (group, *order, "_row")]
+    ranged = cut_lineage(stored.repartitionByRange(*keys).withColumn("_task", F.spark_partition_id()))
+    earlier = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    continued = (
+        ranged.groupBy(group, "_task")
+        .count()
+        .withColumn("_before", F.sum("count").over(earlier))
+        .where(F.col("_before") > 0)
+        .drop("count")
+    )
+    within = Window.partitionBy(group, "_task").orderBy(*keys)
+    return (
+        ranged.withColumn(name, F.row_number().over(within).cast("long"))
+        .join(broadcast_if_small(continued), [group, "_task"], "left")
+        .withColumn(name, F.col(name) + F.coalesce("_before", F.lit(0)))
+        .select(*rows.columns, name)
+    )
