@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geovisits.operators import catalog, spatial, text
+from geovisits.operators import catalog, spatial, stays, text
 from geovisits.operators import recommend as rec
 from geovisits.operators.skew import broadcast_if_small
 from geovisits.operators.rollup import EXACT_COORDINATE, hour_of
@@ -216,6 +216,41 @@ def stream_hourly_positions(
     )
 
 
+# Stays from raw fixes.
+
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def stream_stays(
+    spark: SparkSession,
+    landing_dir: str,
+    state_dir: str,
+    files_per_batch: int = 1,
+    rule: stays.StayRule = stays.StayRule(),
+) -> DataFrame:
+    """Stays kept current as fix files land, in any time order and however late.
+
+    Each person's fixes are kept by day in Spark's state store. A batch works
+    out anew only the days its fixes touch (see ``operators.stays.StayFinder``)
+    and stores their stays, which replace those of earlier batches.
+    """
+    updates = f"{state_dir}/stays"
+    source = _source(spark, landing_dir, GPS_FIXES, files_per_batch)
+    source.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
+    found = (
+        stays.usable_fixes(source)
+        .groupBy("person_id")
+        .transformWithStateInPandas(stays.StayFinder(rule), stays.StayFinder.OUTPUT, "Update", "None")
+    )
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, updates, batch_id)
+
+    _run(_for_each_batch(found, each), state_dir, "update")
+    stored = read_batches(spark, updates, T.StructType.fromDDL(stays.StayFinder.OUTPUT))
+    return latest_per_key(stored, ["person_id", "day"]).where(F.col("arrived").isNotNull()).drop("day")
+
+
 # Word counts of text lines.
 
 _WORD_COUNTS = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
