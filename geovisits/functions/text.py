@@ -8,9 +8,15 @@ tokens; case, punctuation and Unicode form are kept as they are.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A word is a longest run of letters, marks and numbers.
+WORD = r"[\p{L}\p{M}\p{N}]+"
+
 
 def space_tokens(line: Column) -> Column:
     """Array of the tokens of a line (see the module docstring for the rules)."""
@@ -21,3 +27,14 @@ def space_tokens(line: Column) -> Column:
         F.when((line != F.lit("")) & (trimmed == F.lit("")), F.array().cast("array<string>"))
         .otherwise(F.split(trimmed, " ", -1))
     )
+
+
+@F.pandas_udf("string")
+def composed_lower(text: pd.Series) -> pd.Series:
+    """Text in Unicode form NFC and lower case, for which Spark has no function of its own."""
+    return text.map(lambda t: unicodedata.normalize("NFC", t).lower(), na_action="ignore")
+
+
+def words(text: Column) -> Column:
+    """The words of a text in order, in Unicode form NFC and lower case."""
+    return F.regexp_extract_all(composed_lower(text), F.lit(WORD), F.lit(0))
