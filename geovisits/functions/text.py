@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # A word is a longest run of letters, marks and numbers.
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -29,7 +30,7 @@ def space_tokens(line: Column) -> Column:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def composed_lower(text: pd.Series) -> pd.Series:
     """Text in Unicode form NFC and lower case, for which Spark has no function of its own."""
     return text.map(lambda t: unicodedata.normalize("NFC", t).lower(), na_action="ignore")

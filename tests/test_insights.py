@@ -20,6 +20,7 @@ MONDAY = dt.date(2024, 1, 1)
     [
         (insights.visit_details_as_of, insights.VISIT_DETAILS_AS_OF_SQL, ["sf0.001", "odd", "sf0.01"]),
         (insights.place_busy_hours, insights.PLACE_BUSY_HOURS_SQL, ["sf0.001", "odd"]),
+        (insights.guide_lines_for_places, insights.GUIDE_LINES_FOR_PLACES_SQL, ["sf0.001", "odd", "sf0.01"]),
         (insights.unlisted_hot_spots, insights.UNLISTED_HOT_SPOTS_SQL, ["sf0.001", "odd"]),
     ],
 )
