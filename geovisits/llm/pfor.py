@@ -16,12 +16,13 @@ and ids (64-bit) and the magic ``PFORIDS1``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
 BLOCK = 1024
 LANES = 64
+BLOCKS_AT_ONCE = 32  # few enough to stay in a core's cache while they are packed
 PACKED_SHARE = 0.98
 MAGIC = b"PFORIDS1"
 
@@ -33,16 +34,15 @@ def encode(doc_ids: Sequence[int | None], documents: Sequence[np.ndarray], packe
     padded = np.concatenate([ids, np.full(blocks * BLOCK - len(ids), ids[-1] if blocks else 0, np.uint32)])
     values = padded.reshape(blocks, BLOCK)
     lowest = values.min(axis=1) if blocks else np.empty(0, np.uint32)
-    values = (values - lowest[:, None]).astype(np.uint64)
+    values = values - lowest[:, None]
     at = min(BLOCK - 1, int(packed_share * BLOCK))
-    usual = np.partition(values, at, axis=1)[:, at] if blocks else np.empty(0, np.uint64)
+    usual = np.partition(values, at, axis=1)[:, at] if blocks else np.empty(0, np.uint32)
     width = np.ceil(np.log2(usual.astype(float) + 1)).astype(np.uint8)
-    outside = values >> width[:, None].astype(np.uint64) > 0
+    outside = values > ((1 << width.astype(np.int64)) - 1).astype(np.uint32)[:, None]
     packed: list[bytes] = [b""] * blocks
-    for bits in np.unique(width):
-        rows = np.flatnonzero(width == bits)
-        inside = np.where(outside[rows], np.uint64(0), values[rows])
-        for row, words in zip(rows, _pack(inside, int(bits)), strict=True):
+    for bits, rows in _same_width(width):
+        inside = np.where(outside[rows], np.uint32(0), values[rows]).astype(np.uint64)
+        for row, words in zip(rows, _pack(inside, bits), strict=True):
             places = np.flatnonzero(outside[row])
             packed[row] = words.tobytes() + places.astype("<u2").tobytes() + values[row, places].astype("<u4").tobytes()
     starts = np.cumsum([0, *map(len, packed)])[:-1] if blocks else np.empty(0)
@@ -72,10 +72,9 @@ def decode(data: bytes) -> tuple[list[int | None], list[np.ndarray]]:
         at += fields[-1].nbytes
     starts, lowest, width, exceptions, has_id, doc_ids, first = fields
     values = np.empty((blocks, BLOCK), np.uint64)
-    for bits in np.unique(width):
-        rows = np.flatnonzero(width == bits)
-        words = [np.frombuffer(data, "<u8", BLOCK // LANES * int(bits), int(starts[r])) for r in rows]
-        values[rows] = _unpack(np.stack(words), int(bits))
+    for bits, rows in _same_width(width):
+        words = [np.frombuffer(data, "<u8", BLOCK // LANES * bits, int(starts[r])) for r in rows]
+        values[rows] = _unpack(np.stack(words), bits)
     for row in np.flatnonzero(exceptions):
         n, start = int(exceptions[row]), int(starts[row]) + BLOCK // 8 * int(width[row])
         values[row, np.frombuffer(data, "<u2", n, start)] = np.frombuffer(data, "<u4", n, start + 2 * n)
@@ -84,6 +83,14 @@ def decode(data: bytes) -> tuple[list[int | None], list[np.ndarray]]:
     return names, np.split(ids, first[1:].astype(np.int64)) if documents else []
 
 
+def _same_width(width: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """``(bits, blocks)``: some blocks packed in the same number of bits."""
+    for bits in np.unique(width):
+        rows = np.flatnonzero(width == bits)
+        for at in range(0, len(rows), BLOCKS_AT_ONCE):
+            yield int(bits), rows[at : at + BLOCKS_AT_ONCE]
+
+
 def _pack(values: np.ndarray, bits: int) -> np.ndarray:
     """Rows of 1,024 numbers below ``2 ** bits`` as rows of 64-bit words; 64 numbers take ``bits`` words."""
     lanes = values.reshape(len(values), BLOCK // LANES, LANES)

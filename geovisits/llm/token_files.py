@@ -7,16 +7,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geovisits.llm import pfor
 from geovisits.llm.store import open_folder, write_file
 from geovisits.llm.tokens import encode_documents, ids_crc32, share_tokenizer
-from geovisits.session import cut_lineage, new_output_dir
+from geovisits.session import new_output_dir
 
 FILE_IDS = 4_000_000
 MAX_READ_TASKS = 20_000
+FILE_LIST = "list"
+FILE_SCHEMA = "file string, first_token long, n_tokens long"
 
 
 def write_token_files(
@@ -27,8 +29,8 @@ def write_token_files(
 ) -> DataFrame:
     """Encode every document and write the ids in ascending ``doc_id`` order.
 
-    Returns the list of files in that order: ``folder, file, first_token``
-    (ids in the files before it), ``n_tokens``. A file ends with the
+    Returns the list of files, as ``token_files`` does; it is stored beside
+    them, so the folder can be read again at any time. A file ends with the
     document that brings it to ``file_ids`` ids. Null and empty texts are a
     single end token; documents without a ``doc_id`` come first. By default
     a new folder beside the checkpoints is used.
@@ -65,15 +67,18 @@ def write_token_files(
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id")
     )
-    files = cut_lineage(ordered.mapInArrow(run, "part long, number long, file string, n_tokens long"))
+    files = ordered.mapInArrow(run, "part long, number long, file string, n_tokens long")
     # One row per file, so a single task can add them up.
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
-    return files.select(
-        F.lit(folder).alias("folder"),
-        "file",
-        F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("first_token"),
-        "n_tokens",
-    )
+    first = F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("first_token")
+    files.select("file", first, "n_tokens").write.parquet(f"{folder}/{FILE_LIST}")
+    return token_files(spark, folder)
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The token files in ``folder``: ``folder, file, first_token`` (ids in the files before it), ``n_tokens``."""
+    files = spark.read.schema(FILE_SCHEMA).parquet(f"{folder}/{FILE_LIST}")
+    return files.select(F.lit(folder).alias("folder"), "file", "first_token", "n_tokens")
 
 
 def read_token_files(files: DataFrame) -> DataFrame:
@@ -94,6 +99,5 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 columns = [pa.array(names, pa.int64()), pa.array(starts), pa.array(sizes), pa.array(sums, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    files = cut_lineage(files)
     tasks = max(1, min(files.count(), MAX_READ_TASKS))
     return files.repartition(tasks).mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -14,7 +15,8 @@ from pyspark.sql import SparkSession
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 CHARS_AT_ONCE = 1_000_000
-MAX_HELD_CHARS = 6_000_000
+MAX_HELD_CHARS = 9_000_000
+IDLE_SECONDS = 3
 SPACE = "\u0120"  # how byte-level vocabularies write a space
 
 
@@ -86,8 +88,26 @@ def _encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
+_idle: threading.Timer | None = None
+
+
+def _keep_encoder(busy: bool) -> None:
+    """Drop the encoder and its words some seconds after the last use.
+
+    Python workers live on between tasks, and later stages need the memory.
+    """
+    global _idle
+    if _idle:
+        _idle.cancel()
+    _idle = None if busy else threading.Timer(IDLE_SECONDS, _encoder.cache_clear)
+    if _idle:
+        _idle.daemon = True
+        _idle.start()
+
+
 def encode_documents(texts: Iterable[str | None], definition: str, end_id: int = END_ID) -> Iterator[np.ndarray]:
     """Each text's ids with ``end_id`` behind them; a null text is empty."""
+    _keep_encoder(busy=True)
     encoder = _encoder(definition)
     held: list[str] = []
     size = 0
@@ -98,6 +118,7 @@ def encode_documents(texts: Iterable[str | None], definition: str, end_id: int =
             yield from (np.append(ids, np.uint32(end_id)) for ids in encoder.encode(held))
             held, size = [], 0
     yield from (np.append(ids, np.uint32(end_id)) for ids in encoder.encode(held))
+    _keep_encoder(busy=False)
 
 
 def ids_crc32(ids: np.ndarray) -> int:

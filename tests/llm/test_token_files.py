@@ -29,12 +29,13 @@ def test_small_ids_with_outliers_take_few_bits():
     assert len(pfor.encode([1], [ids])) < 0.6 * len(ids)
 
 
-def test_corpus_round_trip(spark):
+def test_corpus_round_trip(spark, out_dir):
     texts = [None, "", "Some text", "Some text", "字 é\n" * 3000, "x"]
     rows = [(90 - i, t, "kept out") for i, t in enumerate(texts)] + [(None, "no id", "")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, start string").repartition(3)
-    files = token_files.write_token_files(documents, file_ids=1000)
+    files = token_files.write_token_files(documents, f"{out_dir}/ids", file_ids=1000)
     assert files.count() > 1
+    files = token_files.token_files(spark.newSession(), f"{out_dir}/ids")  # from the folder alone
     got = {r.doc_id: r for r in token_files.read_token_files(files).collect()}
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     start = 0
