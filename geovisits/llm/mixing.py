@@ -141,19 +141,18 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     A document appears once for each pass that takes at least half of its
     words, so none is cut. Documents that the mix doesn't take are left out.
     Rows that repeat a ``doc_id`` or have none are documents of their own.
+    Other columns are kept as they are, whatever their names.
     """
-    rows = number_rows(documents.withColumn("_text", F.xxhash64("text")), "_row")
-    plan = _plan(rows, ["_text", "_row"], **options)
-    due = plan.select("_row", F.explode("passes").alias("_pass"), "size").where(
-        2 * F.col("_pass.words") >= F.col("size")
-    )
-    due = due.groupBy("_row").agg(F.collect_list("_pass.position").alias("_due"))
-    columns = [F.col(c) for c in documents.columns]
+    rows = number_rows(documents.select(F.struct("*").alias("document")), "row")
+    texts = rows.select("document.doc_id", "document.source", "document.text", "row", F.xxhash64("document.text").alias("hash"))
+    plan = _plan(texts, ["hash", "row"], **options)
+    due = plan.select("row", F.explode("passes").alias("pass"), "size").where(2 * F.col("pass.words") >= F.col("size"))
+    due = due.groupBy("row").agg(F.collect_list("pass.position").alias("positions"))
     return (
-        rows.join(broadcast_if_small(due, BROADCAST_PLACES), "_row")
-        .select(*columns, "_text", F.explode("_due").alias("_position"))
-        .sort("_position", "doc_id", "_text")
-        .select(*columns)
+        rows.join(broadcast_if_small(due, BROADCAST_PLACES), "row")
+        .select("document", F.explode("positions").alias("position"))
+        .sort("position", "document.doc_id", F.xxhash64("document.text"))
+        .select("document.*")
     )
 
 
