@@ -24,16 +24,17 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: st
     """Keep one document, the one with the smallest id, of each group of near copies.
 
     Documents without an id come last. Rows are told apart by a number of
-    their own, so ids may repeat.
+    their own, so ids may repeat. All columns are kept, whatever their names.
     """
-    rows = number_rows(documents, "_row")
-    found = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words=4, max_bits=4)
-    ids = rows.select("_row", "doc_id", F.xxhash64("text").alias("_text"))
-    members = cut_lineage(ids.join(found.select(F.col("doc_id").alias("_row"), "component_id"), "_row"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("_last"), "doc_id", "_text", "_row"))
-    kept = members.groupBy("component_id").agg(first.alias("_first")).select("_first._row")
-    copies = members.join(kept, "_row", "left_anti").select("_row")
-    return rows.join(broadcast_if_small(copies), "_row", "left_anti").select(documents.columns)
+    rows = number_rows(documents.select(F.struct("*").alias("document")), "row")
+    texts = rows.select(F.col("row").alias("doc_id"), "document.text")
+    found = simhash.near_duplicates(texts, shingle_words=4, max_bits=4)
+    ids = rows.select("row", "document.doc_id", F.xxhash64("document.text").alias("hash"))
+    members = cut_lineage(ids.join(found.select(F.col("doc_id").alias("row"), "component_id"), "row"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "hash", "row"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row")
+    copies = members.join(kept, "row", "left_anti").select("row")
+    return rows.join(broadcast_if_small(copies), "row", "left_anti").select("document.*")
 
 
 def redact_personal_data(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
