@@ -54,6 +54,24 @@ def test_repeated_and_missing_ids(spark):
     assert len(kept) == 3
 
 
+def test_other_columns_pass_unchanged(spark):
+    names = ["_row", "_text", "_due", "_position", "row", "document", "position", "size"]
+    documents = _documents(spark)
+    for name in names:
+        documents = documents.withColumn(name, F.concat(F.lit(name), F.coalesce("doc_id", F.lit(0)).cast("string")))
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        documents = stage(spark, documents, "")
+    rows = documents.collect()
+    assert rows and all(row[name] == f"{name}{row.doc_id}" for row in rows for name in names)
+
+
+def test_tables_without_text(spark, out_dir):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    for name, rows in {"empty": [], "null": [(1, None, None, None, None), (2, None, "en", "a", 0)]}.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{out_dir}/{name}/documents.parquet")
+        assert corpus_pipeline.run(spark, f"{out_dir}/{name}").collect() == []
+
+
 def test_run(spark, data_root):
     packed = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
     documents = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
