@@ -34,6 +34,9 @@ ARTICLES = [
     "<div id='main-content' data-main=1><div class='post'><h2>{s}</h2>{body}</div></div>",
     "<section class='entry' data-main=1><h1>{s}</h1>{body}</section>",
     "<div data-main=1><h1>{s}</h1>{body}</div>",
+    "<div data-main=1>{body}</div>",
+    "<div class='story' data-main=1>{body}</div>",
+    "<td data-main=1>{body}</td>",
 ]
 PARTS = [
     "<p>{p}</p>", "<p>{p}</p>", "<p>{p}</p>", "<p>{t}</p>", "<p>{s}.</p>", "<h2>{s}</h2><p>{p}</p>", "<p><b>{p}</b><br>",
@@ -41,12 +44,17 @@ PARTS = [
     "<p>{t} <a href='/x'>{s}</a> {t}</p>", "<table><tr><td>{s}</td><td>{s}</td></tr></table>", "<pre>{s}</pre>",
     "<div><p>{p}</p></div>", "<figure><img src=x><figcaption>{s}</figcaption></figure>",
 ]
+# Articles whose text stands in boxes or between line breaks.
+PLAIN_PARTS = ["<div>{p}</div>", "<div>{p}</div>", "<div>{t}</div>", "{p}<br>", "{t}<br><br>{p}<br>", "<h2>{s}</h2>{p}"]
 INSIDE = [
     "<div class='ad' data-main=0>{t}</div>",
     "<aside class='related' data-main=0><h3>{s}</h3><ul>{l}</ul></aside>",
     "<div class='share' data-main=0>{a}</div>",
     "<form class='newsletter' data-main=0><p>{t}</p><button>{s}</button></form>",
     "<section class='comments' data-main=0><h3>{s}</h3><div class='comment'><p>{p}</p></div></section>",
+    "<div class='comment-body' data-main=0>{p}</div>",
+    "<div class='comment' data-main=0><p>{p}</p></div>",
+    "<div class='reply-text' data-main=0><p>{t}</p></div>",
 ]
 AFTER = [
     "<footer data-main=0>{s}</footer>",
@@ -82,10 +90,15 @@ def labelled_pages(pages: int, seed: int = 7) -> Iterator[str]:
         return layout
 
     for _ in range(pages):
-        parts = rng.choices(PARTS, k=rng.randint(1, 12))
+        parts = rng.choices(PLAIN_PARTS if rng.random() < 0.3 else PARTS, k=rng.randint(1, 12))
         if rng.random() < 0.4:
             parts.insert(rng.randint(1, len(parts)), rng.choice(INSIDE))
         article = rng.choice(ARTICLES).replace("{body}", "".join(parts))
         before, after = (rng.sample(some, rng.randint(0, 3)) for some in (BEFORE, AFTER))
-        wrapped = f"<div id='page'>{article}</div>" if rng.random() < 0.3 else article
-        yield fill(f"<html><body data-main=0>{''.join(before)}{wrapped}{''.join(after)}</body></html>")
+        if rng.random() < 0.15:  # nothing holds the article together but the page itself
+            yield fill(f"<html><body data-main=1>{''.join(before)}{''.join(parts)}{''.join(after)}</body></html>")
+            continue
+        page = f"{''.join(before)}{article}{''.join(after)}"
+        if rng.random() < 0.3:
+            page = f"<div id='page'>{page}</div>"
+        yield fill(f"<html><body data-main=0>{page}</body></html>")

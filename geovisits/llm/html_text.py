@@ -18,6 +18,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -29,8 +30,8 @@ from pyspark.sql import functions as F
 
 from geovisits.llm.html_layouts import LABEL, labelled_pages
 
-TRAINING_PAGES = 120
-TRAINING_STEPS = 100
+TRAINING_PAGES = 200
+TRAINING_STEPS = 150
 LEARNING_RATE = 0.5
 PENALTY = 5e-5
 
@@ -61,15 +62,15 @@ MARKS = {
     "advert": "ad ads advert adverts advertisement sponsor sponsored promo promoted promotion",
     "notice": "cookie cookies consent notice popup modal overlay newsletter subscribe signup gdpr alert",
     "comment": "comment comments reply replies discussion disqus respond",
-    "content": "content article post entry story body text main page",
+    "content": "content article post entry story body text main",
 }
 MARK_OF = {word: mark for mark, words in MARKS.items() for word in words.split()}
 FEATURES = [
     "always", *(f"tag {t}" for t in sorted({*TAG_GROUPS.values(), "other"})), *(f"mark {m}" for m in MARKS),
-    "no text", "long text", "very long text", "sentences", "mostly links", "some links",
+    "no text", "text divides here", "long text", "very long text", "sentences", "mostly links", "some links",
 ]
 FEATURE = {name: i for i, name in enumerate(FEATURES)}
-TOKENS = re.compile(r"<!--.*?(?:-->|$)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S)
+TOKENS = re.compile(r"<!--.*?(?:-->|$)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\"<>])*+)>", re.S)
 PAIRS = re.compile(rf"<!--.*?(?:-->|$)|<(/?)({'|'.join(sorted(PAIRED_TAGS))})(?=[\s/>])[^>]*>", re.S | re.I)
 ATTRIBUTES = re.compile(r"\b(class|id|data-main)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
@@ -85,6 +86,7 @@ class Element:
     chars: int = 0
     link_chars: int = 0
     stops: int = 0
+    divides: bool = False
 
 
 @dataclass(frozen=True)
@@ -127,6 +129,8 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     elements = [Element("html", -1)]
     blocks: list[tuple[int, str]] = []
     open_tags: list[tuple[str, int]] = [("html", 0)]
+    depths: dict[str, list[int]] = defaultdict(list)  # where in open_tags each tag is open
+    last_tag_end = page.rfind(">") + 1
     pieces: list[str] = []
     linked = links = 0
     at = 0
@@ -134,7 +138,7 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
 
     def end_block() -> None:
         nonlocal linked
-        text = " ".join(html.unescape("".join(pieces)).split()) if pieces else ""
+        text = " ".join("".join(pieces).split())
         pieces.clear()
         if text:
             place = open_tags[-1][1]
@@ -149,16 +153,26 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
         nonlocal links
         if any(tag in BLOCK_TAGS for tag, _ in open_tags[depth:]):
             end_block()
-        links -= sum(tag == "a" for tag, _ in open_tags[depth:])
+        for tag, _ in open_tags[depth:]:
+            links -= tag == "a"
+            depths[tag].pop()
         del open_tags[depth:]
 
     def add_text(text: str) -> None:
         nonlocal linked
+        text = html.unescape(text)
         pieces.append(text)
         if links:
             linked += len(text)
 
-    while match := TOKENS.search(page, at):
+    def nearest(tags: frozenset[str]) -> int:
+        return max((depths[tag][-1] for tag in tags if depths[tag]), default=0)
+
+    def push(tag: str, place: int) -> None:
+        depths[tag].append(len(open_tags))
+        open_tags.append((tag, place))
+
+    while match := TOKENS.search(page, at, last_tag_end):
         if match.start() > at:
             add_text(page[at : match.start()])
         at = match.end()
@@ -166,9 +180,8 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             continue
         ending, tag, attributes = match[1], match[2].lower(), match[3]
         if ending:
-            depth = next((d for d in range(len(open_tags) - 1, 0, -1) if open_tags[d][0] == tag), 0)
-            if depth:
-                close(depth)
+            if depths[tag]:
+                close(depths[tag][-1])
             continue
         if tag in SILENT_TAGS:
             if attributes.endswith("/"):
@@ -182,12 +195,9 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             continue
         if tag in BLOCK_TAGS:
             ends = CLOSES.get(tag, frozenset()) | ({"p"} if tag not in ("option", "td", "th", "tr") else frozenset())
-            for depth in range(len(open_tags) - 1, 0, -1):
-                if open_tags[depth][0] in ends:
-                    close(depth)
-                    break
-                if open_tags[depth][0] in HOLDERS:
-                    break
+            depth = nearest(ends)
+            if depth > nearest(HOLDERS - ends):
+                close(depth)
             end_block()
             if tag not in VOID_TAGS:
                 element = Element(tag, open_tags[-1][1])
@@ -198,19 +208,25 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
                     else:
                         element.marks |= {MARK_OF[w] for w in re.split(r"[^a-z]+", value.lower()) if w in MARK_OF}
                 elements.append(element)
-                open_tags.append((tag, len(elements) - 1))
+                push(tag, len(elements) - 1)
         elif tag in VOID_TAGS:
             add_text(" ")
         else:
             links += tag == "a"
-            open_tags.append((tag, open_tags[-1][1]))
-    add_text(page[at:])
+            push(tag, open_tags[-1][1])
+    add_text(page[at:].partition("<!--")[0])
     end_block()
     for element in reversed(elements[1:]):
         above = elements[element.parent]
         above.chars += element.chars
         above.link_chars += element.link_chars
         above.stops += element.stops
+    # The innermost element with most of the page's text is where an article's parts usually begin.
+    large = [2 * element.chars > elements[0].chars for element in elements]
+    for element, is_large in zip(elements, large, strict=True):
+        element.divides = is_large
+        if is_large and element.parent >= 0:
+            elements[element.parent].divides = False
     return elements, blocks
 
 
@@ -218,7 +234,7 @@ def _paired_ends(page: str) -> dict[int, int]:
     """Where elements of ``PAIRED_TAGS`` end, by where they start; those without an end tag are left out."""
     ends: dict[int, int] = {}
     starts: dict[str, list[int]] = {tag: [] for tag in PAIRED_TAGS}
-    for match in PAIRS.finditer(page):
+    for match in PAIRS.finditer(page, 0, page.rfind(">") + 1):
         if match[2] is None:
             continue
         unended = starts[match[2].lower()]
@@ -233,9 +249,11 @@ def _paired_ends(page: str) -> dict[int, int]:
 def features(element: Element) -> list[int]:
     """The places in ``FEATURES`` of what holds for an element."""
     share = element.link_chars / element.chars if element.chars else 0
-    found = ["always", f"tag {TAG_GROUPS.get(element.tag, 'other')}", *(f"mark {m}" for m in element.marks)]
+    # The body of a comment or an advert isn't that of the article.
+    marks = element.marks - {"content"} or element.marks
+    found = ["always", f"tag {TAG_GROUPS.get(element.tag, 'other')}", *(f"mark {m}" for m in marks)]
     found += [name for name, holds in (
-        ("no text", not element.chars), ("long text", element.chars > 80), ("very long text", element.chars > 400),
+        ("no text", not element.chars), ("text divides here", element.divides), ("long text", element.chars > 80), ("very long text", element.chars > 400),
         ("sentences", element.stops > 1), ("mostly links", share > 0.6), ("some links", 0.2 < share <= 0.6),
     ) if holds]
     return [FEATURE[name] for name in found]

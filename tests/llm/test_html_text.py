@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 import re
+import time
 
 import pytest
 
@@ -82,6 +83,48 @@ def test_left_out_end_tags_hide_nothing(written, left_out):
     assert html_text.extract(page, model) == html_text.extract(PAGE, model) != ""
 
 
+SENTENCE = "The old bridge was closed in spring. Nobody knew for how long. "
+MENU = "<nav><ul><li><a href='/'>Home</a></li><li><a href='/n'>News</a></li></ul></nav>"
+
+
+@pytest.mark.parametrize(
+    ("body", "expected"),
+    [
+        (f"<div class='content'><div>{SENTENCE * 2}</div><div>{SENTENCE}</div></div>", 2),
+        (f"<div class='post'>{SENTENCE}<br>{SENTENCE}<br>{SENTENCE}</div>", 1),
+        (f"<div>{SENTENCE * 3}</div>", 1),
+        (f"<article><p>{SENTENCE}</p><div class='comment-body'>I saw it too. It was cold.</div><p>{SENTENCE}</p></article>", 2),
+    ],
+)
+def test_text_in_boxes_and_comments_inside_articles(body, expected):
+    page = f"<html><body>{MENU}{body}<footer>Imprint</footer></body></html>"
+    blocks = html_text.extract(page, html_text.train()).split("\n\n")
+    assert len(blocks) == expected
+    assert all(block.startswith("The old bridge") and "cold" not in block for block in blocks)
+
+
+def test_references_are_decoded_within_their_own_piece_of_text():
+    assert html_text.parse("<p>R&<b>copy</b> &amp; &#233;")[1] == [(1, "R&copy & é")]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<svg></svg>" + "<svg " * 200_000,
+        "<p>x</p>" + "<a " * 330_000,
+        "<a " * 330_000 + ">",
+        "<a \"" * 250_000 + ">",
+        "<b>" * 170_000 + "</i>" * 120_000,
+        "<p><div>" + "<b>" * 170_000 + "<hr>" * 120_000,
+        "<!" * 500_000,
+    ],
+)
+def test_broken_pages_of_a_megabyte_take_seconds_at_most(page):
+    start = time.process_time()
+    html_text.parse(page)
+    assert time.process_time() - start < 5
+
+
 def test_stored_pages(spark, data_root):
     pages = spark.read.parquet(f"{data_root}/sf0.001/pages.parquet")
     html = {r.page_id: r.html for r in pages.collect()}
