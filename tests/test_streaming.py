@@ -5,6 +5,7 @@ from collections import Counter
 
 from geovisits.operators import catalog, recommend, spatial, text
 from geovisits.operators.dedupe import dedupe_places
+from geovisits.operators.rollup import hourly_positions
 from geovisits.plans.recommend import place_popularity
 from geovisits.schemas import POSITION_FEED
 from geovisits.sources import feeds
@@ -104,3 +105,26 @@ def test_place_visit_table_takes_late_positions_and_reruns(spark, data_root, out
     assert final == _rows(place_popularity(spark, d))
     assert _rows(run()) == final
     assert _rows(spark.read.parquet(f"{out_dir}/state/place_visits").select("place_id", "month_start", "visitors", "visits")) == final
+
+
+def test_nearest_places_of_streamed_positions(spark, data_root, out_dir):
+    d = f"{data_root}/sf0.001"
+    positions = read_table(spark, d, "position_hours")
+    places = dedupe_places(read_table(spark, d, "place_snapshots"))
+    for i in range(2):
+        _land(positions.where(positions.person_id % 2 == i), f"{out_dir}/in/{i:03d}")
+        got = jobs.stream_nearest_places(spark, f"{out_dir}/in/*", places, f"{out_dir}/state")
+    assert _rows(got) == _rows(spatial.nearest_places(positions, places))
+
+
+def test_hourly_positions_of_late_and_repeated_fixes(spark, data_root, out_dir):
+    fixes = read_table(spark, f"{data_root}/sf0.001", "gps_fixes")
+    late = fixes.ts < dt.datetime(2024, 3, 1)
+    for i, part in enumerate([fixes.where(~late), fixes.where(late), fixes.limit(50)]):
+        _land(part, f"{out_dir}/in/{i:03d}")
+        got = jobs.stream_hourly_positions(spark, f"{out_dir}/in/*", f"{out_dir}/state")
+    expected = hourly_positions(fixes)
+    keys = ["person_id", "ts", "region_id", "month_start"]
+    assert _rows(got.select(keys)) == _rows(expected.select(keys))
+    pairs = got.join(expected.withColumnsRenamed({"lat": "lat2", "lon": "lon2"}), keys)
+    assert pairs.where("abs(lat - lat2) > 1e-9 OR abs(lon - lon2) > 1e-9").count() == 0
