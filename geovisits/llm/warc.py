@@ -2,8 +2,8 @@
 
 Pages are written as one gzip member per record. A page whose payload
 another page already has is a revisit record that names that page instead
-of repeating it. Writing returns an index with the place, URL and digest of
-every record. To read, records are selected in the index first; their byte
+of repeating it. An index with the place, URL and digest of every record is
+stored beside the archives. To read, records are selected in the index first; their byte
 ranges are sorted, neighbouring ones are joined into one read, and nothing
 else of the archives is touched.
 """
@@ -17,12 +17,12 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geovisits.llm.store import open_folder, write_file
 from geovisits.operators.skew import broadcast_if_small
-from geovisits.session import cut_lineage, new_output_dir
+from geovisits.session import new_output_dir
 
 MIN_REVISIT_BYTES = 1000
 ARCHIVE_BYTES = 32_000_000
@@ -31,6 +31,7 @@ READ_GAP = 128_000
 TASK_BYTES = 16_000_000
 CAPTURED = "1970-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
+INDEX = "index"
 INDEX_SCHEMA = "page_id long, url string, digest string, file string, offset long, length long"
 
 
@@ -46,8 +47,8 @@ def write_archives(
     bytes, the one with the largest ``page_id`` is the response and the
     others revisit it. A null payload is empty; a page without a URL has no
     target. The table has no capture times, so all records carry
-    ``captured``. The index has ``page_id, url, digest, folder, file, offset,
-    length``. By default a new folder beside the checkpoints is used.
+    ``captured``. The index is stored beside the archives, so that
+    ``archive_index`` opens the folder again at any time. By default a new folder beside the checkpoints is used.
     """
     folder = folder or new_output_dir(pages.sparkSession, "web-archive")
     payloads = pages.select(
@@ -93,7 +94,13 @@ def write_archives(
         if held:
             yield report()
 
-    return cut_lineage(records.mapInArrow(run, INDEX_SCHEMA)).withColumn("folder", F.lit(folder))
+    records.mapInArrow(run, INDEX_SCHEMA).write.parquet(f"{folder}/{INDEX}")
+    return archive_index(pages.sparkSession, folder)
+
+
+def archive_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of the archives in ``folder``: ``page_id, url, digest, file, offset, length, folder``."""
+    return spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/{INDEX}").withColumn("folder", F.lit(folder))
 
 
 def read_records(index: DataFrame) -> DataFrame:

@@ -34,6 +34,14 @@ def test_selected_records_only(spark):
     assert [len(r) for r in warc._joined_ranges(near)] == [3, 1]
 
 
+def test_folder_opens_in_a_new_session(spark, out_dir):
+    warc.write_archives(spark.createDataFrame(_pages(), SCHEMA).repartition(3), f"{out_dir}/pages")
+    index = warc.archive_index(spark.newSession(), f"{out_dir}/pages")
+    assert index.count() == len(_pages())
+    got = warc.read_records(index.where("url like '%/8 %'")).collect()
+    assert [(r.page_id, bytes(r.payload).decode()) for r in got] == [(8, "字" * 40_000)]
+
+
 def test_no_pages_and_repeated_rows(spark):
     assert warc.read_records(warc.write_archives(spark.createDataFrame([], SCHEMA))).collect() == []
     rows = [(1, "u", "y" * 2000, ""), (1, "u", "y" * 2000, ""), (None, "u", "y" * 2000, "")]
