@@ -19,8 +19,11 @@ counts, so repeat visits weigh in (see its docstring).
 Similar pairs are found by *prefix filtering*, which is exact: if a needs
 k shared places out of n(a), any b sharing k places shares one of a's
 n(a) - k + 1 rarest places. Only those places are probed for partners,
-so a popular place is rarely probed at all; candidate pairs are then
-checked against the full sets.
+so a popular place is rarely probed at all. Each row also carries its
+person's places as a few words of bits, one bit per place hash. A bit that
+only a has set stands for a place b never visited, so most pairs with too
+little in common are dropped where they meet, before any shuffle. The rest
+are checked against the full sets.
 
 Every operator takes ``scope``: columns (such as ``month_start``) that
 split the problem into independent recommenders computed side by side.
@@ -103,6 +106,23 @@ def min_shared(n: Column, threshold: float) -> Column:
     return F.greatest(k, F.lit(1)).cast("long")
 
 
+# Words of 64 bits that stand for a person's places.
+PLACE_BITS = [f"_bits{i}" for i in range(4)]
+
+
+def _with_place_bits(pairs: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """``pairs`` with ``n_places`` and, in ``PLACE_BITS``, a bit for the hash of each of the person's places."""
+    person = Window.partitionBy(*scope, "person_id")
+    place = F.xxhash64("place_id")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, F.lit(64)).cast("int"))
+    word = F.pmod(F.shiftright(place, 6), F.lit(len(PLACE_BITS)))
+    bits = {
+        name: F.coalesce(F.bit_or(F.when(word == i, bit)).over(person), F.lit(0).cast("long"))
+        for i, name in enumerate(PLACE_BITS)
+    }
+    return pairs.withColumns({"n_places": F.count(F.lit(1)).over(person)} | bits)
+
+
 def candidate_partners(
     counts: DataFrame,
     threshold: float,
@@ -117,24 +137,26 @@ def candidate_partners(
     ``receivers`` (a ``person_id`` column), only those people probe.
     """
     scope = list(scope)
-    pairs = _pairs(counts, scope)
+    pairs = cut_lineage(_with_place_bits(_pairs(counts, scope), scope))
     popularity = pairs.groupBy(*scope, "place_id").agg(F.count(F.lit(1)).alias("_visitors"))
-    totals = place_totals(counts, scope).where(F.col("n_places") >= min_places)
+    probing = pairs.where(F.col("n_places") >= min_places)
     if receivers is not None:
-        totals = totals.join(receivers, scope + ["person_id"], "left_semi")
-    prefix_len = F.col("n_places") - min_shared(F.col("n_places"), threshold) + 1
+        probing = probing.join(receivers, scope + ["person_id"], "left_semi")
+    needed = min_shared(F.col("n_places"), threshold)
     rarest_first = Window.partitionBy(*scope, "person_id").orderBy("_visitors", "place_id")
     probes = (
-        pairs.join(totals.select(*scope, "person_id", "n_places"), scope + ["person_id"])
-        .join(popularity, scope + ["place_id"])
+        probing.join(popularity, scope + ["place_id"])
         .withColumn("_pos", F.row_number().over(rarest_first))
-        .where(F.col("_pos") <= prefix_len)
-        .select(*scope, "person_id", "place_id")
+        .where(F.col("_pos") <= F.col("n_places") - needed + 1)
+        .select(*scope, "person_id", "place_id", (F.col("n_places") - needed).alias("_may_miss"), *PLACE_BITS)
+    )
+    others = pairs.select(
+        *scope, F.col("person_id").alias("other_id"), "place_id", *(F.col(c).alias(f"_other{c}") for c in PLACE_BITS)
     )
-    others = pairs.select(*scope, F.col("person_id").alias("other_id"), "place_id")
     found = salted_join(others, cut_lineage(probes), scope + ["place_id"])
+    missed = sum(F.bit_count(F.col(c).bitwiseAND(F.bitwise_not(f"_other{c}"))) for c in PLACE_BITS)
     return (
-        found.where(F.col("person_id") != F.col("other_id"))
+        found.where((F.col("person_id") != F.col("other_id")) & (missed <= F.col("_may_miss")))
         .select(*scope, "person_id", "other_id")
         .distinct()
     )

@@ -86,6 +86,13 @@ def test_prefix_filter_equals_brute_force(spark, sets, threshold):
     assert got == _brute_force_similar(as_sets, threshold, 2)
 
 
+def test_people_with_one_rare_place_in_common_are_no_candidates(spark):
+    visits = {p: ["rare"] + [f"{p} {i}" for i in range(9)] for p in (1, 2, 3)} | {4: [f"3 {i}" for i in range(9)]}
+    counts, _ = visit_counts(spark, visits)
+    found = recommend.candidate_partners(counts, 0.6, 2).collect()
+    assert sorted(map(tuple, found)) == [(3, 4), (4, 3)]
+
+
 @pytest.mark.parametrize("threshold", [0.0, 0.1, 0.3, 0.6, 2 / 3, 0.7, 0.99, 1.0])
 def test_min_shared_matches_the_double_comparison(spark, threshold):
     from pyspark.sql import functions as F
