@@ -126,6 +126,28 @@ def test_groups_and_group_offers(spark):
     assert got == [(1, "z", 0.5, 1)]
 
 
+def test_group_offers_equal_a_ranking_of_each_members_places(spark, monkeypatch):
+    monkeypatch.setattr(groups, "PLACES_PER_ROW", 3)
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", 2)
+    visits = {p: {p * i % 17 for i in range(1, 3 + p % 5)} for p in range(1, 13)}
+    counts = spark.createDataFrame([(p, q) for p, places in visits.items() for q in places], "person_id long, place_id long")
+    sizes = {1: 9, 10: 3}
+    member_of = {p: 1 if p < 10 else 10 for p in visits}
+    table = spark.createDataFrame([(p, g, sizes[g]) for p, g in member_of.items()], "person_id long, group_id long, group_size long")
+    expected = set()
+    for p, g in member_of.items():
+        seen_by = Counter(q for other, places in visits.items() if member_of[other] == g for q in places)
+        offers = sorted((-n / sizes[g], q) for q, n in seen_by.items() if q not in visits[p])
+        expected |= {(g, p, q, -score, rank) for rank, (score, q) in enumerate(offers, 1)}
+    every = groups.group_recommendations(table, counts)
+    assert sorted(map(tuple, every.collect())) == sorted(expected)
+    best = groups.group_recommendations(table, counts, top=2).collect()
+    assert sorted(map(tuple, best)) == sorted(row for row in expected if row[-1] <= 2)
+    # Members times places are too many rows to shuffle or sort.
+    plan = every._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "LeftAnti" not in plan
+
+
 def test_salted_join_equals_plain_join(spark):
     from geovisits.operators.skew import salted_join
 
