@@ -4,7 +4,8 @@ Each match is one JSON object with a nested ``ping`` (the position's six
 columns), a nested ``place`` (its id), and ``distance`` and ``rank``.
 Reading always declares the schema. Timestamps are written with
 microseconds and no zone, and doubles in their shortest exact form, so a
-round trip returns the same values.
+round trip returns the same values. Files are compressed, since every
+document repeats the field names.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ def nest_pairs(matches: DataFrame) -> DataFrame:
 def write_pairs(matches: DataFrame, path: str) -> None:
     nest_pairs(matches).write.mode("errorifexists").option(
         "timestampNTZFormat", TIMESTAMP_FORMAT
-    ).json(path)
+    ).json(path, compression="gzip")
 
 
 def read_pairs(spark: SparkSession, path: str) -> DataFrame:
