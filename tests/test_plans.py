@@ -2,10 +2,13 @@
 
 import datetime as dt
 
+import pytest
+
 from geovisits.operators import recommend, spatial
 from geovisits.plans import store
 from geovisits.plans.common import load_places, load_positions
 from geovisits.sources.tables import read_table
+from tests.fixtures import visit_counts
 
 
 def _plan(df) -> str:
@@ -46,3 +49,12 @@ def test_store_reads_one_partition(spark, data_root, out_dir):
     pruned = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     assert "month_start" in pruned and "region_id" in pruned
     assert "PushedFilters" in plan
+
+
+@pytest.mark.parametrize(
+    "offers", [recommend.suggest_unvisited_rows]
+)
+def test_found_places_are_not_shuffled(spark, offers):
+    counts, _ = visit_counts(spark, {1: ["a", "b"], 2: ["a", "b", "c"]})
+    after_finding, found, _ = _plan(offers(counts)).partition("Generate explode(")
+    assert found and "Exchange" not in after_finding
