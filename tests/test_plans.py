@@ -52,7 +52,7 @@ def test_store_reads_one_partition(spark, data_root, out_dir):
 
 
 @pytest.mark.parametrize(
-    "offers", [recommend.suggest_unvisited_rows]
+    "offers", [recommend.suggest_unvisited, recommend.suggest_unvisited_rows, recommend.unfamiliar_places]
 )
 def test_found_places_are_not_shuffled(spark, offers):
     counts, _ = visit_counts(spark, {1: ["a", "b"], 2: ["a", "b", "c"]})
