@@ -163,3 +163,23 @@ def test_crowded_cell_is_searched_in_parts(spark):
     found = spatial.ranked_nearest(positions, places, 3, positions_per_task=50)
     assert sorted({(r.place_id, r["rank"]) for r in found.collect()}) == [(1, 1), (2, 2), (3, 3)]
     assert found.count() == 1200
+
+
+def test_search_looks_at_few_places_where_the_catalogue_is_dense(spark, monkeypatch):
+    q = [(i, i // 40 / 1000, i % 40 / 1000, 1, FEB) for i in range(1600)]
+    p = [(1, ts(1, 1), 0.0203, 0.0201, 1, FEB), (2, ts(1, 1), 9.0, 9.0, 1, FEB), (3, ts(1, 1), 9.0, 9.0, 1, FEB)]
+    met = []
+    join = spatial.grid_pairs
+
+    def counted(*args):
+        joined = join(*args)
+        met.append(joined.where("place_id IS NOT NULL").count())
+        return joined
+
+    monkeypatch.setattr(spatial, "grid_pairs", counted)
+    got = spatial.top_n_nearest(pings(spark, p), places(spark, q), 5, radii=(0.064,)).collect()
+    assert 5 <= sum(met) < 100
+    for person, _, lat, lon, *_ in p:
+        nearest = sorted((math.hypot(lat - r[1], lon - r[2]), r[0]) for r in q)
+        found = {r.place_id for r in got if r.person_id == person}
+        assert found == {i for d, i in nearest if d <= nearest[4][0]}
